@@ -4,7 +4,7 @@ Registry codes of ceased municipalities point to a successor, which may itself
 have ceased. Chains are resolved by pointer doubling: each round joins the
 table with itself, so a chain of length L needs about log2(L) rounds, and a
 chain that reaches a cycle is detected once the doubled hop count exceeds the
-number of codes.
+number of codes that have a successor.
 """
 
 from __future__ import annotations
@@ -39,7 +39,9 @@ def resolve_merged_codes(registry: DataFrame, checkpoint: bool = True) -> DataFr
     chain there; a chain that runs into a cycle gives null, null.
     """
     succ = successors(registry)
-    n_codes = succ.count()
+    # A chain without a cycle passes distinct codes that each have a
+    # successor, so it ends within as many steps as there are such codes.
+    n_links = succ.where(F.col("successor").isNotNull()).count()
     known = succ.select(F.col(REGISTRY_CODE).alias("_code"), F.col("successor").alias("_next"))
     # state: the code reached after `hops` steps, and whether it has a successor
     state = (
@@ -52,7 +54,7 @@ def resolve_merged_codes(registry: DataFrame, checkpoint: bool = True) -> DataFr
         )
     )
     span = 1
-    while span <= n_codes:
+    while span <= n_links:
         hop = state.select(
             F.col(REGISTRY_CODE).alias("_from"),
             F.col("reach").alias("_reach"),

@@ -295,7 +295,7 @@ def write_release_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "store") + "/addresses"
     addresses = tables.addresses(spark, root)
     write_release(addresses, out)
-    write_release(addresses.where(F.col(RELEASE) == RERUN_RELEASE), out, [RERUN_RELEASE])
+    write_release(addresses.where(F.col(RELEASE) == RERUN_RELEASE), out)
     stored = read_release(spark, out)
     return stored.groupBy(RELEASE).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -86,8 +86,9 @@ def street_source_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
 
 def parsed_outputs(lines: DataFrame) -> dict[str, DataFrame]:
     """Accepted addresses and streets, rejected lines and the per-file log of
-    a delivery, all from one parse."""
-    file_headers = dl.headers(lines)
+    a delivery, all from one parse. ``parsed`` and ``headers`` are persisted;
+    the caller unpersists them."""
+    file_headers = dl.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
     parsed = dl.parse_lines(lines, file_headers).persist(StorageLevel.MEMORY_AND_DISK)
     addresses = dl.accepted_rows(
         parsed.where(F.col("kind") == "addresses"), dl.header_names(file_headers, "addresses")
@@ -104,20 +105,52 @@ def parsed_outputs(lines: DataFrame) -> dict[str, DataFrame]:
     )
     rejected = dl.rejected_lines(parsed).join(file_headers.select("file_name", RELEASE), "file_name")
     log = dl.file_summary(parsed, file_headers)
-    return {"parsed": parsed, "addresses": addresses, "streets": streets, "quarantine": rejected, "log": log}
+    return {
+        "parsed": parsed,
+        "headers": file_headers,
+        "addresses": addresses,
+        "streets": streets,
+        "quarantine": rejected,
+        "log": log,
+    }
+
+
+def _release_parts(log: list, labels: list[str]) -> dict[str, list[str]]:
+    """For each output, the releases of the delivery it gets no rows for."""
+    rows: dict[tuple[str, str], int] = {}
+    for r in log:
+        for output, n in ((r["kind"], r["rows"]), ("quarantine", r["rejected"])):
+            rows[(output, r[RELEASE])] = rows.get((output, r[RELEASE]), 0) + n
+    return {
+        output: [label for label in labels if rows.get((output, label), 0) == 0]
+        for output in ("addresses", "streets", "quarantine")
+    }
+
+
+def _unpersist(parts: dict[str, DataFrame]) -> None:
+    parts["parsed"].unpersist()
+    parts["headers"].unpersist()
 
 
 def ingest_release(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Validate, parse and store a delivery; returns the per-file log
-    (file_name, release, kind, rows, rejected) read back from storage."""
+    (file_name, release, kind, rows, rejected) read back from storage.
+
+    Each output replaces only the delivered releases; a release that has no
+    rows for an output (say, no rejected line) has that output cleared.
+    """
     labels = check_delivery(lines)
     paths = _paths(out)
     parts = parsed_outputs(lines)
     try:
-        for name in ("addresses", "streets", "quarantine", "log"):
-            write_release(parts[name], paths[name], labels)
+        log = parts["log"].persist(StorageLevel.MEMORY_AND_DISK)
+        empty = _release_parts(log.collect(), labels)
+        for name in ("addresses", "streets", "quarantine"):
+            write_release(parts[name], paths[name], empty[name])
+        write_release(log, paths["log"])
+        log.unpersist()
     finally:
-        parts["parsed"].unpersist()
+        _unpersist(parts)
     return read_release(spark, paths["log"], labels).select("file_name", RELEASE, "kind", "rows", "rejected")
 
 
@@ -148,7 +181,7 @@ def ingest_resumable(
                 write_release(parts[name], paths[name], extra_partitions=("file_name",))
             parts["log"].write.mode("append").parquet(paths["log"])
         finally:
-            parts["parsed"].unpersist()
+            _unpersist(parts)
     return spark.read.parquet(paths["log"]).where(F.col(RELEASE).isin(labels))
 
 

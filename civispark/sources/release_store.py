@@ -17,31 +17,28 @@ from civispark.schemas import RELEASE
 def write_release(
     df: DataFrame,
     path: str,
-    releases: list[str] | None = None,
+    clear: list[str] | None = None,
     compression: str = "snappy",
     extra_partitions: tuple[str, ...] = (),
 ) -> None:
     """Write every row and column, partitioned by release, replacing only the
     releases present in ``df``.
 
-    A release listed in ``releases`` that has no rows in ``df`` is replaced by
-    an empty partition, so rerunning a release with no rows clears it.
+    Rows are written by the tasks that hold them, so one large release is
+    spread over many tasks and files. Dynamic overwrite only replaces
+    partitions that receive rows, so each release in ``clear`` (one with no
+    rows to write) is replaced by an empty partition.
     """
     (
-        df.repartition(RELEASE, *extra_partitions)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(RELEASE, *extra_partitions)
         .parquet(path)
     )
-    if releases:
-        present = {r[RELEASE] for r in df.select(RELEASE).distinct().collect()}
-        for label in releases:
-            if label not in present:
-                df.where(F.lit(False)).drop(RELEASE, *extra_partitions).write.mode("overwrite").option(
-                    "compression", compression
-                ).parquet(f"{path}/{RELEASE}={label}")
+    for label in clear or []:
+        empty = df.where(F.lit(False)).drop(RELEASE, *extra_partitions)
+        empty.write.mode("overwrite").option("compression", compression).parquet(f"{path}/{RELEASE}={label}")
 
 
 def read_release(spark: SparkSession, path: str, releases: list[str] | None = None) -> DataFrame:
