@@ -2,9 +2,11 @@
 house numbers.
 
 Releases are paired with their predecessor in label order through a small
-table of (release, previous_release). Each side is reduced to one row per
-release and key before the pairing, and the two sides meet in one full outer
-join on (release, key).
+table of (release, previous_release). Each row is tagged, by a broadcast join
+with two rows per release, as a ``new`` row of its own release's comparison and
+an ``old`` row of the next release's; one aggregation per (comparison, key)
+then holds both sides, so a diff costs one shuffle and no join of large
+tables.
 """
 
 from __future__ import annotations
@@ -30,6 +32,36 @@ def consecutive_releases(labels: DataFrame) -> DataFrame:
     )
 
 
+def pair_roles(pairs: DataFrame) -> DataFrame:
+    """Where each release's rows go: as ``new`` rows of the pair named by their
+    own release, and as ``old`` rows of the pair of the release after it.
+
+    Two rows per release label, broadcast to the scan.
+    """
+    new = pairs.select(F.col(RELEASE).alias("_pair"), F.col(RELEASE).alias("_from"), F.lit(True).alias("_new"))
+    old = pairs.select(F.col(RELEASE).alias("_pair"), F.col("previous_release").alias("_from"), F.lit(False).alias("_new"))
+    return new.unionByName(old).join(pairs.select(F.col(RELEASE).alias("_pair"), "previous_release"), "_pair")
+
+
+def tag_with_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every row once per comparison it takes part in, with ``_pair`` (the
+    later release of the comparison), ``previous_release`` and ``_new``.
+
+    A broadcast join with two rows per release: no shuffle, at most two copies
+    of a row, and the aggregation that follows combines them map-side.
+    """
+    roles = F.broadcast(pair_roles(pairs))
+    return rows.join(roles, rows[RELEASE] == roles["_from"]).drop("_from")
+
+
+def as_new(c: Column) -> Column:
+    return F.when(F.col("_new"), c)
+
+
+def as_old(c: Column) -> Column:
+    return F.when(~F.col("_new"), c)
+
+
 def align_with_previous(
     rows: DataFrame, pairs: DataFrame, key: list[str], values: list[str]
 ) -> DataFrame:
@@ -37,23 +69,17 @@ def align_with_previous(
 
     ``rows`` has one row per (release, key). The result has release,
     previous_release, the key, ``<v>_old`` and ``<v>_new`` for every value, and
-    ``in_old`` / ``in_new`` presence flags.
+    ``in_old`` / ``in_new`` presence flags, from one aggregation.
     """
-    pairs = F.broadcast(pairs)
-    now = rows.join(pairs, RELEASE).select(
-        RELEASE, "previous_release", *key, *(F.col(v).alias(f"{v}_new") for v in values), F.lit(True).alias("in_new")
-    )
-    before = rows.withColumnRenamed(RELEASE, "_label").join(
-        pairs, F.col("_label") == pairs["previous_release"]
-    ).select(RELEASE, "previous_release", *key, *(F.col(v).alias(f"{v}_old") for v in values), F.lit(True).alias("in_old"))
-    joined = now.join(before, [RELEASE, "previous_release", *key], "full")
-    return joined.select(
-        RELEASE,
-        "previous_release",
-        *key,
-        *(c for v in values for c in (F.col(f"{v}_old"), F.col(f"{v}_new"))),
-        F.coalesce("in_old", F.lit(False)).alias("in_old"),
-        F.coalesce("in_new", F.lit(False)).alias("in_new"),
+    tagged = tag_with_pairs(rows, pairs)
+    return (
+        tagged.groupBy("_pair", "previous_release", *key)
+        .agg(
+            *(agg for v in values for agg in (F.max(as_old(F.col(v))).alias(f"{v}_old"), F.max(as_new(F.col(v))).alias(f"{v}_new"))),
+            F.bool_or(~F.col("_new")).alias("in_old"),
+            F.bool_or(F.col("_new")).alias("in_new"),
+        )
+        .withColumnRenamed("_pair", RELEASE)
     )
 
 
@@ -67,18 +93,21 @@ def _change(renamed: Column) -> Column:
 
 def street_changes(streets: DataFrame, order: str = SOURCE_LINE, name: str = "DENOMINAZIONE") -> DataFrame:
     """Streets added, removed or renamed between consecutive releases. A
-    street's name in a release is the name on its first line."""
-    names = streets.groupBy(RELEASE, STREET_ID).agg(F.min_by(name, order).alias("name"))
-    aligned = align_with_previous(names, consecutive_releases(streets), [STREET_ID], ["name"])
-    change = _change(~F.col("name_old").eqNullSafe(F.col("name_new")))
+    street's name in a release is the name on its first line.
+
+    Street rows are tagged with the comparisons they take part in and reduced
+    in one aggregation per (comparison, street).
+    """
+    tagged = tag_with_pairs(streets.select(RELEASE, STREET_ID, name, order), consecutive_releases(streets))
+    names = tagged.groupBy("_pair", STREET_ID).agg(
+        F.min_by(as_old(F.col(name)), as_old(F.col(order))).alias("old_name"),
+        F.min_by(as_new(F.col(name)), as_new(F.col(order))).alias("new_name"),
+        F.bool_or(~F.col("_new")).alias("in_old"),
+        F.bool_or(F.col("_new")).alias("in_new"),
+    )
+    change = _change(~F.col("old_name").eqNullSafe(F.col("new_name")))
     return (
-        aligned.select(
-            RELEASE,
-            STREET_ID,
-            change.alias("change"),
-            F.col("name_old").alias("old_name"),
-            F.col("name_new").alias("new_name"),
-        )
+        names.select(F.col("_pair").alias(RELEASE), STREET_ID, change.alias("change"), "old_name", "new_name")
         .where(F.col("change").isNotNull())
     )
 
@@ -105,13 +134,23 @@ def municipality_changes(report: DataFrame, labels: DataFrame) -> DataFrame:
 def address_changes(addresses: DataFrame) -> DataFrame:
     """House numbers added, removed, or that gained or lost coordinates between
     consecutive releases. A house number is located in a release when any of
-    its rows there has both coordinates (report rule)."""
-    located = addresses.groupBy(RELEASE, ADDRESS_ID).agg(F.bool_or(has_coordinates()).alias("located"))
-    aligned = align_with_previous(located, consecutive_releases(addresses), [ADDRESS_ID], ["located"])
+    its rows there has both coordinates (report rule).
+
+    Rows are tagged with the comparisons they take part in and reduced in one
+    aggregation per (comparison, house number), combined map-side.
+    """
+    rows = addresses.select(RELEASE, ADDRESS_ID, has_coordinates().alias("_located"))
+    tagged = tag_with_pairs(rows, consecutive_releases(addresses))
+    state = tagged.groupBy("_pair", ADDRESS_ID).agg(
+        F.bool_or(~F.col("_new")).alias("in_old"),
+        F.bool_or(F.col("_new")).alias("in_new"),
+        F.bool_or(~F.col("_new") & F.col("_located")).alias("located_old"),
+        F.bool_or(F.col("_new") & F.col("_located")).alias("located_new"),
+    )
     change = (
         F.when(~F.col("in_old"), F.lit("added"))
         .when(~F.col("in_new"), F.lit("removed"))
         .when(F.col("located_new") & ~F.col("located_old"), F.lit("gained_coordinates"))
         .when(~F.col("located_new") & F.col("located_old"), F.lit("lost_coordinates"))
     )
-    return aligned.select(RELEASE, ADDRESS_ID, change.alias("change")).where(F.col("change").isNotNull())
+    return state.select(F.col("_pair").alias(RELEASE), ADDRESS_ID, change.alias("change")).where(F.col("change").isNotNull())

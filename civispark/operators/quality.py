@@ -12,7 +12,7 @@ from civispark.schemas import COORD_X, COORD_Y, ISTAT, MUNICIPALITY, RELEASE, SO
 
 def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Groups of rows equal in every given column (nulls equal), seen more than
-    once, with their number of copies."""
+    once, with their number of copies. One aggregation on all columns."""
     columns = columns or df.columns
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
