@@ -2,9 +2,9 @@
 
 Registry codes of ceased municipalities point to a successor, which may itself
 have ceased. Chains are resolved by pointer doubling: each round joins the
-table with itself, so a chain of length L needs about log2(L) rounds, and a
-chain that reaches a cycle is detected once the doubled hop count exceeds the
-number of codes that have a successor.
+table with itself, so a chain of length L needs about log2(L) rounds. Chains
+that run into a cycle are recognised as soon as the open codes are closed
+under the successor map.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civispark.functions.coordinates import has_coordinates_trimmed
 from civispark.functions.formatting import percent
+from civispark.operators.sizing import BROADCAST_ROW_LIMIT
 from civispark.schemas import (
     ISTAT,
     REGISTRY_CEASED,
@@ -31,51 +32,99 @@ def successors(registry: DataFrame) -> DataFrame:
     return registry.groupBy(REGISTRY_CODE).agg(F.min(REGISTRY_SUCCESSOR).alias("successor"))
 
 
-def resolve_merged_codes(registry: DataFrame, checkpoint: bool = True) -> DataFrame:
+def _progress(state: DataFrame, small: bool) -> tuple[int, int]:
+    """(chains still open, open chains whose next code is not open).
+
+    When every open chain's next code is open too, the open codes are closed
+    under the successor map, so they all run into a cycle and no further
+    round can end them.
+    """
+    nxt = state.select(F.col(REGISTRY_CODE).alias("_s"), F.col("open").alias("_s_open"))
+    if small:
+        nxt = F.broadcast(nxt)
+    row = (
+        state.join(nxt, state["successor"] == nxt["_s"], "left")
+        .agg(
+            F.count_if(F.col("open")).alias("open"),
+            F.count_if(F.col("open") & ~F.coalesce(F.col("_s_open"), F.lit(False))).alias("ending"),
+        )
+        .first()
+    )
+    return row["open"], row["ending"]
+
+
+def resolve_merged_codes(registry: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Map each registry code to the current code it became.
 
     Columns: CODISTAT, current_code, hops. A code without a successor is its
     own current code (0 hops); a successor missing from the registry ends the
     chain there; a chain that runs into a cycle gives null, null.
+
+    Only codes with a successor take part in the rounds; their count is known,
+    so below the broadcast limit each self-join is a broadcast join. Rounds
+    stop once no open chain can still end; a chain without a cycle also ends
+    within as many steps as there are codes with a successor. Each round is
+    persisted, and every few rounds a checkpoint cuts the lineage, which
+    doubles with each self-join.
     """
+    from pyspark import StorageLevel
+
     succ = successors(registry)
-    # A chain without a cycle passes distinct codes that each have a
-    # successor, so it ends within as many steps as there are such codes.
-    n_links = succ.where(F.col("successor").isNotNull()).count()
     known = succ.select(F.col(REGISTRY_CODE).alias("_code"), F.col("successor").alias("_next"))
+    links = succ.where(F.col("successor").isNotNull())
     # state: the code reached after `hops` steps, and whether it has a successor
     state = (
-        succ.join(known, succ["successor"] == known["_code"], "left")
+        links.join(known, links["successor"] == known["_code"], "left")
         .select(
-            F.col(REGISTRY_CODE),
-            F.coalesce(F.col("successor"), F.col(REGISTRY_CODE)).alias("reach"),
-            F.when(F.col("successor").isNull(), 0).otherwise(1).alias("hops"),
-            (F.col("successor").isNotNull() & F.col("_next").isNotNull()).alias("open"),
+            REGISTRY_CODE,
+            "successor",
+            F.col("successor").alias("reach"),
+            F.lit(1).alias("hops"),
+            F.col("_next").isNotNull().alias("open"),
         )
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    span = 1
-    while span <= n_links:
+    n_links = state.count()
+    small = n_links <= BROADCAST_ROW_LIMIT
+    still_open, ending = _progress(state, small)
+    span, rounds = 1, 0
+    while span <= n_links and still_open > 0 and ending > 0:
         hop = state.select(
             F.col(REGISTRY_CODE).alias("_from"),
             F.col("reach").alias("_reach"),
             F.col("hops").alias("_hops"),
             F.col("open").alias("_open"),
         )
-        state = state.join(hop, state["reach"] == hop["_from"], "left").select(
-            REGISTRY_CODE,
-            F.when(F.col("open"), F.col("_reach")).otherwise(F.col("reach")).alias("reach"),
-            F.when(F.col("open"), F.col("hops") + F.col("_hops")).otherwise(F.col("hops")).alias("hops"),
-            F.when(F.col("open"), F.col("_open")).otherwise(F.lit(False)).alias("open"),
+        if small:
+            hop = F.broadcast(hop)
+        previous = state
+        state = (
+            state.join(hop, state["reach"] == hop["_from"], "left")
+            .select(
+                REGISTRY_CODE,
+                "successor",
+                F.when(F.col("open"), F.col("_reach")).otherwise(F.col("reach")).alias("reach"),
+                F.when(F.col("open"), F.col("hops") + F.col("_hops")).otherwise(F.col("hops")).alias("hops"),
+                F.when(F.col("open"), F.col("_open")).otherwise(F.lit(False)).alias("open"),
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        if checkpoint:
+        rounds += 1
+        if rounds % checkpoint_every == 0:
             state = state.checkpoint()
+        still_open, ending = _progress(state, small)
+        previous.unpersist()
         span *= 2
-        if state.where("open").limit(1).count() == 0:
-            break
-    return state.select(
+    resolved = state.select(
+        REGISTRY_CODE,
+        F.when(~F.col("open"), F.col("reach")).alias("_current"),
+        F.when(~F.col("open"), F.col("hops")).alias("_hops"),
+        F.lit(True).alias("_linked"),
+    )
+    return succ.select(REGISTRY_CODE).join(resolved, REGISTRY_CODE, "left").select(
         REGISTRY_CODE,
-        F.when(~F.col("open"), F.col("reach")).alias("current_code"),
-        F.when(~F.col("open"), F.col("hops")).cast("int").alias("hops"),
+        F.when(F.col("_linked").isNull(), F.col(REGISTRY_CODE)).otherwise(F.col("_current")).alias("current_code"),
+        F.when(F.col("_linked").isNull(), F.lit(0)).otherwise(F.col("_hops")).cast("int").alias("hops"),
     )
 
 
