@@ -33,7 +33,7 @@ from civispark.schemas import RELEASE, SOURCE_LINE, SUMMARY_COLUMNS, TOTAL_METRI
 from civispark.sources import delivered as dl
 from civispark.sources import exports
 from civispark.sources.manifests import nest_manifest, processed_at
-from civispark.sources.release_store import read_release, write_release
+from civispark.sources.release_store import read_release, replace_releases, write_release
 
 
 class DeliveryError(ValueError):
@@ -53,12 +53,12 @@ def _paths(out: str) -> dict[str, str]:
     }
 
 
-def check_delivery(lines: DataFrame) -> list[str]:
+def check_delivery(lines: DataFrame, file_headers: DataFrame | None = None) -> list[str]:
     """Validate a delivery; raise DeliveryError naming the first bad file.
 
     Returns the release labels of the delivery.
     """
-    checks = dl.validate_inputs(lines).orderBy("file_name").collect()
+    checks = dl.validate_inputs(lines, file_headers).orderBy("file_name").collect()
     if not checks:
         raise DeliveryError("the delivery holds no files")
     for c in checks:
@@ -84,16 +84,12 @@ def street_source_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     return files.select("file_name", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
 
 
-def parsed_outputs(lines: DataFrame) -> dict[str, DataFrame]:
-    """Accepted addresses and streets, rejected lines and the per-file log of
-    a delivery, all from one parse. ``parsed`` and ``headers`` are persisted;
-    the caller unpersists them."""
-    file_headers = dl.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    parsed = dl.parse_lines(lines, file_headers).persist(StorageLevel.MEMORY_AND_DISK)
-    addresses = dl.accepted_rows(
-        parsed.where(F.col("kind") == "addresses"), dl.header_names(file_headers, "addresses")
-    )
-    street_text = dl.accepted_rows(parsed.where(F.col("kind") == "streets"), dl.header_names(file_headers, "streets"))
+def delivery_outputs(lines: DataFrame, file_headers: DataFrame) -> dict[str, DataFrame]:
+    """Accepted addresses, accepted streets (with source_line) and rejected
+    lines of a delivery, each parsing only the files it needs."""
+    kinds = {k: file_headers.where(F.col("kind") == k) for k in ("addresses", "streets")}
+    addresses = dl.accepted_rows(dl.parse_lines(lines, kinds["addresses"]), dl.header_names(file_headers, "addresses"), file_headers)
+    street_text = dl.accepted_rows(dl.parse_lines(lines, kinds["streets"]), dl.header_names(file_headers, "streets"), file_headers)
     offsets = broadcast_if_small(street_source_lines(lines, file_headers))
     streets = (
         street_text.select(
@@ -103,54 +99,66 @@ def parsed_outputs(lines: DataFrame) -> dict[str, DataFrame]:
         .withColumn(SOURCE_LINE, (F.coalesce("_offset", F.lit(0)) + F.col("line_no")).cast("long"))
         .drop("_offset")
     )
-    rejected = dl.rejected_lines(parsed).join(file_headers.select("file_name", RELEASE), "file_name")
-    log = dl.file_summary(parsed, file_headers)
-    return {
-        "parsed": parsed,
-        "headers": file_headers,
-        "addresses": addresses,
-        "streets": streets,
-        "quarantine": rejected,
-        "log": log,
-    }
-
-
-def _release_parts(log: list, labels: list[str]) -> dict[str, list[str]]:
-    """For each output, the releases of the delivery it gets no rows for."""
-    rows: dict[tuple[str, str], int] = {}
-    for r in log:
-        for output, n in ((r["kind"], r["rows"]), ("quarantine", r["rejected"])):
-            rows[(output, r[RELEASE])] = rows.get((output, r[RELEASE]), 0) + n
-    return {
-        output: [label for label in labels if rows.get((output, label), 0) == 0]
-        for output in ("addresses", "streets", "quarantine")
-    }
+    rejected = dl.rejected_lines(dl.parse_lines(lines, file_headers)).join(
+        broadcast_if_small(file_headers.select("file_name", RELEASE)), "file_name"
+    )
+    return {"addresses": addresses, "streets": streets, "quarantine": rejected}
 
 
-def _unpersist(parts: dict[str, DataFrame]) -> None:
-    parts["parsed"].unpersist()
-    parts["headers"].unpersist()
+def stored_log(
+    spark: SparkSession,
+    paths: dict[str, str],
+    file_headers: DataFrame,
+    labels: list[str],
+    files: list[str] | None = None,
+) -> DataFrame:
+    """Per-file log counted from what was stored: accepted rows of each file
+    and its rejected lines; ``files`` limits the count to those files."""
+    counted = None
+    for kind in ("addresses", "streets", "quarantine"):
+        stored = _stored(spark, paths[kind], labels)
+        if files is not None:
+            stored = stored.where(F.col("file_name").isin(files))
+        stored = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
+        stored = stored.withColumn("_output", F.lit("rejected" if kind == "quarantine" else "rows"))
+        counted = stored if counted is None else counted.unionByName(stored)
+    per_file = counted.groupBy("file_name").agg(
+        F.sum(F.when(F.col("_output") == "rows", F.col("_n"))).alias("rows"),
+        F.sum(F.when(F.col("_output") == "rejected", F.col("_n"))).alias("rejected"),
+    )
+    return (
+        file_headers.select("file_name", RELEASE, "kind")
+        .join(per_file, "file_name", "left")
+        .select(
+            "file_name",
+            RELEASE,
+            "kind",
+            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+            F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
+        )
+    )
 
 
 def ingest_release(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Validate, parse and store a delivery; returns the per-file log
-    (file_name, release, kind, rows, rejected) read back from storage.
+    (file_name, release, kind, rows, rejected).
 
-    Each output replaces only the delivered releases; a release that has no
-    rows for an output (say, no rejected line) has that output cleared.
+    Headers are parsed once and validated before anything is written. Each
+    output is written straight from the lines, parsing only the files it
+    needs, and replaces only the delivered releases (a release with no rows
+    for an output, say no rejected line, has that output emptied). The log is
+    counted from the stored outputs and written last.
     """
-    labels = check_delivery(lines)
     paths = _paths(out)
-    parts = parsed_outputs(lines)
+    file_headers = dl.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        log = parts["log"].persist(StorageLevel.MEMORY_AND_DISK)
-        empty = _release_parts(log.collect(), labels)
+        labels = check_delivery(lines, file_headers)
+        outputs = delivery_outputs(lines, file_headers)
         for name in ("addresses", "streets", "quarantine"):
-            write_release(parts[name], paths[name], empty[name])
-        write_release(log, paths["log"])
-        log.unpersist()
+            replace_releases(outputs[name], paths[name], labels)
+        replace_releases(stored_log(spark, paths, file_headers, labels), paths["log"], labels)
     finally:
-        _unpersist(parts)
+        file_headers.unpersist()
     return read_release(spark, paths["log"], labels).select("file_name", RELEASE, "kind", "rows", "rejected")
 
 
@@ -161,28 +169,42 @@ def ingest_resumable(
 
     Each batch of files is written partitioned by (release, file_name), then
     recorded in the ingest log; a restart skips logged files and rewrites any
-    file whose batch did not finish, replacing its partial partition. Readers
-    see only logged files. ``stop_after`` ends the run after that many batches,
-    as an interruption would.
+    file whose batch did not finish, replacing its partial partitions (the same
+    lines give the same partitions). Readers see only logged files.
+    ``stop_after`` ends the run after that many batches, as an interruption
+    would.
 
     Returns the log of completed files.
     """
-    labels = check_delivery(lines)
     paths = {k: v + "_by_file" for k, v in _paths(out).items()}
-    done = {r["file_name"] for r in _ingest_log(spark, paths["log"]).select("file_name").collect()}
-    pending = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect() if r["file_name"] not in done)
-    batches = [pending[i : i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
-    for count, batch in enumerate(batches):
-        if stop_after is not None and count >= stop_after:
-            break
-        parts = parsed_outputs(lines.where(F.col("file_name").isin(batch)))
-        try:
+    all_headers = dl.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labels = check_delivery(lines, all_headers)
+        done = {r["file_name"] for r in _ingest_log(spark, paths["log"]).select("file_name").collect()}
+        names = sorted(r["file_name"] for r in all_headers.select("file_name").collect())
+        pending = [n for n in names if n not in done]
+        batches = [pending[i : i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
+        for count, batch in enumerate(batches):
+            if stop_after is not None and count >= stop_after:
+                break
+            batch_headers = all_headers.where(F.col("file_name").isin(batch))
+            outputs = delivery_outputs(lines.where(F.col("file_name").isin(batch)), batch_headers)
             for name in ("addresses", "streets", "quarantine"):
-                write_release(parts[name], paths[name], extra_partitions=("file_name",))
-            parts["log"].write.mode("append").parquet(paths["log"])
-        finally:
-            _unpersist(parts)
-    return spark.read.parquet(paths["log"]).where(F.col(RELEASE).isin(labels))
+                write_release(outputs[name], paths[name], extra_partitions=("file_name",))
+            stored_log(spark, paths, batch_headers, labels, files=batch).write.mode("append").parquet(paths["log"])
+    finally:
+        all_headers.unpersist()
+    return _ingest_log(spark, paths["log"]).where(F.col(RELEASE).isin(labels))
+
+
+def _stored(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
+    """Stored rows of the given releases, or none when nothing is stored yet."""
+    try:
+        return read_release(spark, path, labels).select("file_name")
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], "file_name string")
 
 
 def _ingest_log(spark: SparkSession, path: str) -> DataFrame:

@@ -41,6 +41,25 @@ def write_release(
         empty.write.mode("overwrite").option("compression", compression).parquet(f"{path}/{RELEASE}={label}")
 
 
+def replace_releases(df: DataFrame, path: str, releases: list[str], compression: str = "snappy") -> None:
+    """Replace the given releases with the rows of ``df``.
+
+    Each release is written straight into its own partition folder, replacing
+    that folder only, so a release without rows ends up empty rather than
+    keeping older rows, and other releases are untouched. Writing one folder
+    needs no sort of the rows by partition; a delivery usually holds a
+    single release, so this is one pass over ``df``.
+    """
+    for label in releases:
+        (
+            df.where(F.col(RELEASE) == label)
+            .drop(RELEASE)
+            .write.mode("overwrite")
+            .option("compression", compression)
+            .parquet(f"{path}/{RELEASE}={label}")
+        )
+
+
 def read_release(spark: SparkSession, path: str, releases: list[str] | None = None) -> DataFrame:
     """Scan a release-partitioned table with ``release`` as text; a list of
     releases prunes the partitions read."""
