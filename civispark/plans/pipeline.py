@@ -19,6 +19,8 @@ processing each alone.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,10 +34,13 @@ from civispark.operators.summary import release_summary
 from civispark.schemas import RELEASE, SOURCE_LINE, SUMMARY_COLUMNS, TOTAL_METRICS
 from civispark.sources import delivered as dl
 from civispark.sources import exports
-from civispark.sources.manifests import nest_manifest, processed_at
+from civispark.sources.manifests import nest_manifest, processed_at, write_manifest
 from civispark.sources.release_store import read_release, replace_releases, write_release
 
 
+LOG = logging.getLogger(__name__)
+
+
 class DeliveryError(ValueError):
     """A delivery fails validation; the message names the file."""
 
@@ -255,18 +260,23 @@ def process_releases(
     wanted = F.col(RELEASE).isin(releases)
     labels = spark.createDataFrame([(r,) for r in releases], f"{RELEASE} string")
     report = municipality_report(streets.where(wanted), addresses.where(wanted)).persist(StorageLevel.MEMORY_AND_DISK)
+    persisted = [report]
     try:
         exports.write_per_release(exports.report_lines(report), paths["report"], exports.REPORT_PREFIX)
         summary = release_summary(report, labels).persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(summary)
         report_rows = report.groupBy(RELEASE).agg(F.count(F.lit(1)).alias("report_rows"))
 
         ranking_rows = None
-        if registry is not None:
+        if registry is None:
+            LOG.warning("no registry given: skipping the ranking of releases %s", ", ".join(releases))
+        else:
             ranking = georeferenced_ranking(addresses.where(wanted), registry, ordered=False).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
             exports.write_per_release(exports.ranking_lines(ranking), paths["report"], exports.RANKING_PREFIX)
             ranking_rows = ranking.groupBy(RELEASE).agg(F.count(F.lit(1)).alias("ranking_rows"))
+            persisted.append(ranking)
 
         figures = summary if other_figures is None else _figures_for(other_figures, summary)
         previous = rel.previous_releases(figures.select(RELEASE), labels).select(
@@ -284,13 +294,7 @@ def process_releases(
 
         manifest = nest_manifest(summary, processed_at(now))
         for label in releases:
-            (
-                manifest.where(F.col(RELEASE) == label)
-                .select(F.to_json("manifest").alias("value"))
-                .coalesce(1)
-                .write.mode("overwrite")
-                .text(f"{paths['metadata']}/stats_{label}.json")
-            )
+            write_manifest(manifest, label, f"{paths['metadata']}/stats_{label}.json")
 
         old_civici = figures.select(F.col(RELEASE).alias("previous_release"), F.col("tot_civici").alias("_old"))
         result = (
@@ -311,7 +315,8 @@ def process_releases(
             (F.col("_new") - F.col("_old")).cast("long").alias("delta_civici"),
         ).collect()
     finally:
-        report.unpersist()
+        for df in persisted:
+            df.unpersist()
     return spark.createDataFrame(
         collected, "release string, report_rows bigint, ranking_rows bigint, previous_release string, delta_civici bigint"
     )

@@ -19,8 +19,9 @@ REPORT_PREFIX = "report_comuni_"
 RANKING_PREFIX = "comuni_con_civici_georeferenziati_"
 
 
-def _lines(rows: DataFrame, columns: list[str], order: list[Column]) -> DataFrame:
-    """Header plus data lines per release, numbered from 1 (the header)."""
+def csv_lines(rows: DataFrame, columns: list[str], order: list[Column]) -> DataFrame:
+    """Header plus data lines per release, numbered from 1 (the header), in
+    ``order`` within each release."""
     labels = rows.select(RELEASE).distinct()
     header = labels.select(RELEASE, F.lit(1).cast("long").alias("line_no"), F.lit(",".join(columns)).alias("line"))
     numbered = rows.select(
@@ -33,12 +34,12 @@ def _lines(rows: DataFrame, columns: list[str], order: list[Column]) -> DataFram
 
 def report_lines(report: DataFrame) -> DataFrame:
     """The report CSV of each release, ordered by municipality code."""
-    return _lines(report, REPORT_COLUMNS, [F.asc(MUNICIPALITY)])
+    return csv_lines(report, REPORT_COLUMNS, [F.asc(MUNICIPALITY)])
 
 
 def ranking_lines(ranking: DataFrame) -> DataFrame:
     """The ranking CSV of each release, in ranking order."""
-    return _lines(ranking, RANKING_COLUMNS, ranking_order())
+    return csv_lines(ranking, RANKING_COLUMNS, ranking_order())
 
 
 def comparison_file_name(old: str, new: str) -> str:
@@ -86,6 +87,44 @@ def write_per_release(lines: DataFrame, folder: str, prefix: str, line_sep: str
     return paths
 
 
+def write_csv(
+    rows: DataFrame, folder: str, prefix: str, columns: list[str], order: list[Column], line_sep: str = "\n"
+) -> list[str]:
+    """Write each release's rows as ``folder/<prefix><release>.csv``: a header
+    and the rows in ``order``, comma-separated with CSV quoting."""
+    return write_per_release(csv_lines(rows, columns, order), folder, prefix, line_sep)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files under a folder as (path, size, modified_at), paths relative to the
+    folder's parent, read from file metadata only (contents are not read)."""
+    base = folder.rstrip("/")
+    name = base.rsplit("/", 1)[-1]
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(base)
+        .select("path", "length", "modificationTime")
+    )
+    relative = F.concat(F.lit(name + "/"), F.regexp_extract("path", "^(?:file:)?" + _escape(base) + "/(.*)$", 1))
+    return listing.select(relative.alias("path"), F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+
+
+def written_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Releases with a report written by this library under ``folder``: one
+    row per release folder ``report_comuni_<release>.csv``, with its number of
+    part files."""
+    files = list_files(spark, folder)
+    label = F.regexp_extract("path", "/" + REPORT_PREFIX + r"([0-9]{8})\.csv/part-[^/]*$", 1)
+    return files.select(label.alias(RELEASE)).where(F.col(RELEASE) != "").groupBy(RELEASE).agg(F.count(F.lit(1)).alias("files"))
+
+
+def _escape(text: str) -> str:
+    import re
+
+    return re.escape(text)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of written text files back as (file_path, line) rows."""
     return spark.read.option("lineSep", "\n").text(path).select(
