@@ -75,3 +75,50 @@ def addresses_without_street(addresses: DataFrame, streets: DataFrame) -> DataFr
         .alias("unknown_street"),
     )
     return counted.where((F.col("no_street_id") > 0) | (F.col("unknown_street") > 0))
+
+
+def street_type_profile(streets: DataFrame, column: str = "DUG") -> DataFrame:
+    """Street types per release after folding case and spaces (trimmed, runs
+    of whitespace made one space, upper case): streets, and the raw spellings
+    found, sorted. Null types form their own row."""
+    folded = F.upper(F.trim(F.regexp_replace(F.col(column), r"\s+", " ")))
+    return (
+        streets.select(RELEASE, folded.alias("street_type"), F.col(column).alias("_raw"))
+        .groupBy(RELEASE, "street_type")
+        .agg(
+            F.count(F.lit(1)).alias("streets"),
+            F.array_sort(F.collect_set("_raw")).alias("variants"),
+        )
+        .withColumn("variant_count", F.size("variants").cast("int"))
+    )
+
+
+def coordinate_outliers(addresses: DataFrame, max_degrees: float = 0.5, accuracy: int = 1000) -> DataFrame:
+    """Located house numbers whose parsed position lies more than
+    ``max_degrees`` (in longitude or latitude) from their municipality's
+    median position in the same release.
+
+    Medians are approximate (rank error 1/``accuracy``) and computed with
+    partial aggregation, one row per municipality; only those rows meet the
+    house numbers in the join.
+    """
+    from civispark.functions.coordinates import coordinate_value
+    from civispark.schemas import ADDRESS_ID
+
+    points = addresses.select(
+        RELEASE,
+        MUNICIPALITY,
+        ADDRESS_ID,
+        coordinate_value(COORD_X).alias("x"),
+        coordinate_value(COORD_Y).alias("y"),
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col(MUNICIPALITY).isNotNull())
+    centres = points.groupBy(RELEASE, MUNICIPALITY).agg(
+        F.percentile_approx("x", 0.5, accuracy).alias("median_x"),
+        F.percentile_approx("y", 0.5, accuracy).alias("median_y"),
+        F.count(F.lit(1)).alias("located"),
+    )
+    joined = points.join(centres, [RELEASE, MUNICIPALITY])
+    distance = F.greatest(F.abs(F.col("x") - F.col("median_x")), F.abs(F.col("y") - F.col("median_y")))
+    return joined.select(
+        RELEASE, MUNICIPALITY, ADDRESS_ID, "x", "y", "median_x", "median_y", distance.alias("distance")
+    ).where(F.col("distance") > max_degrees)

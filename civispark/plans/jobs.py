@@ -166,6 +166,14 @@ def conflicting_istat_codes(spark: SparkSession, root: str) -> DataFrame:
     return quality.conflicting_istat_codes(tables.streets(spark, root))
 
 
+def street_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.street_type_profile(tables.streets(spark, root))
+
+
+def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.coordinate_outliers(tables.addresses(spark, root))
+
+
 def addresses_without_street(spark: SparkSession, root: str) -> DataFrame:
     return quality.addresses_without_street(tables.addresses(spark, root), tables.streets(spark, root))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civispark import tables
-from civispark.operators import approx, imputation, registry
+from civispark.operators import approx, imputation, quality, registry
 from civispark.operators import report as rep
 
 
@@ -143,3 +143,18 @@ def test_imputation_falls_back_to_municipality(spark):
     )
     out = {r["PROGR_CIVICO"]: (r["x_est"], r["y_est"], r["method"]) for r in imputation.coordinate_imputation(df).collect()}
     assert out == {2: (10.0, 40.0, "municipality_mean"), 3: (10.0, 40.0, "municipality_mean")}
+
+
+def test_coordinate_outliers_find_planted_points(spark):
+    rng = random.Random(5)
+    rows = []
+    for town, (x0, y0) in {"M001": (9.0, 45.0), "M002": (12.5, 41.9)}.items():
+        for i in range(300):
+            rows.append((len(rows), "20250101", town, f"{x0 + rng.uniform(-0.05, 0.05):.6f}".replace(".", ","), f"{y0 + rng.uniform(-0.05, 0.05):.6f}"))
+    planted = {len(rows): (15.0, 45.0), len(rows) + 1: (9.0, 38.0)}
+    rows.append((len(rows), "20250101", "M001", "15,0", "45,0"))
+    rows.append((len(rows), "20250101", "M001", "9,0", "38,0"))
+    rows.append((len(rows), "20250101", "M002", "n/a", "41,9"))
+    df = spark.createDataFrame(rows, "PROGR_CIVICO long, release string, CODICE_COMUNE string, COORD_X_COMUNE string, COORD_Y_COMUNE string")
+    found = {r["PROGR_CIVICO"] for r in quality.coordinate_outliers(df).collect()}
+    assert found == set(planted)
