@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civispark.functions.coordinates import coordinate_class
+from civispark.operators.sizing import broadcast_if_small
 from civispark.schemas import COORD_X, COORD_Y, ISTAT, MUNICIPALITY, RELEASE, SOURCE_LINE, STREET_ID
 
 
@@ -117,7 +118,9 @@ def coordinate_outliers(addresses: DataFrame, max_degrees: float = 0.5, accuracy
         F.percentile_approx("y", 0.5, accuracy).alias("median_y"),
         F.count(F.lit(1)).alias("located"),
     )
-    joined = points.join(centres, [RELEASE, MUNICIPALITY])
+    # One row per municipality and release: broadcast when small, so the
+    # rows of a very large municipality are never gathered in one task.
+    joined = points.join(broadcast_if_small(centres), [RELEASE, MUNICIPALITY])
     distance = F.greatest(F.abs(F.col("x") - F.col("median_x")), F.abs(F.col("y") - F.col("median_y")))
     return joined.select(
         RELEASE, MUNICIPALITY, ADDRESS_ID, "x", "y", "median_x", "median_y", distance.alias("distance")
