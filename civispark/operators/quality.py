@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civispark.functions.coordinates import coordinate_class
+from civispark.functions.coordinates import coordinate_class, coordinate_value
 from civispark.operators.sizing import broadcast_if_small
-from civispark.schemas import COORD_X, COORD_Y, ISTAT, MUNICIPALITY, RELEASE, SOURCE_LINE, STREET_ID
+from civispark.schemas import ADDRESS_ID, COORD_X, COORD_Y, ISTAT, MUNICIPALITY, RELEASE, SOURCE_LINE, STREET_ID
 
 
 def duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -103,9 +103,6 @@ def coordinate_outliers(addresses: DataFrame, max_degrees: float = 0.5, accuracy
     partial aggregation, one row per municipality; only those rows meet the
     house numbers in the join.
     """
-    from civispark.functions.coordinates import coordinate_value
-    from civispark.schemas import ADDRESS_ID
-
     points = addresses.select(
         RELEASE,
         MUNICIPALITY,

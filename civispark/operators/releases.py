@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civispark.functions.formatting import format_change
 from civispark.functions.labels import release_from_report_path
 from civispark.operators.summary import metrics_long
-from civispark.schemas import RELEASE, SUMMARY_COLUMNS, TOTAL_METRICS
+from civispark.schemas import RELEASE, SUMMARY_COLUMNS
 
 
 class MissingReleaseError(LookupError):
@@ -133,7 +133,3 @@ def release_history(figures: DataFrame) -> DataFrame:
 def format_changes(history: DataFrame) -> DataFrame:
     """Each change of a total as ``old → new (signed delta)`` text."""
     return history.select(RELEASE, "metrica", format_change("vecchia", "nuova").alias("change_text"))
-
-
-def metric_order() -> list[str]:
-    return list(TOTAL_METRICS)

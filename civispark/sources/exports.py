@@ -8,6 +8,8 @@ report or ranking has one row per municipality.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         .load(base)
         .select("path", "length", "modificationTime")
     )
-    relative = F.concat(F.lit(name + "/"), F.regexp_extract("path", "^(?:file:)?" + _escape(base) + "/(.*)$", 1))
+    relative = F.concat(F.lit(name + "/"), F.regexp_extract("path", "^(?:file:)?" + re.escape(base) + "/(.*)$", 1))
     return listing.select(relative.alias("path"), F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
 
 
@@ -119,12 +121,6 @@ def written_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(label.alias(RELEASE)).where(F.col(RELEASE) != "").groupBy(RELEASE).agg(F.count(F.lit(1)).alias("files"))
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of written text files back as (file_path, line) rows."""
     return spark.read.option("lineSep", "\n").text(path).select(
