@@ -51,3 +51,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder path, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/civispark/{purpose}-{uuid.uuid4().hex}"
+
+
+MB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of Parquet input.
+
+    Shuffle partitions start at about one per 256 MB of input (at least two per
+    core) and adaptive execution merges them towards 128 MB, so a partition
+    fits in executor memory whatever the scale; input splits are 256 MB; a
+    shuffle partition five times the median and above 512 MB counts as skewed
+    and is split in joins.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // (256 * MB)))
+    return {
+        "spark.sql.shuffle.partitions": str(min(partitions, 200_000)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),
+        "spark.sql.files.maxPartitionBytes": str(256 * MB),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * MB),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MB),
+    }
