@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from civispark.functions.coordinates import has_coordinates_trimmed
 from civispark.functions.formatting import percent
 from civispark.operators.sizing import BROADCAST_ROW_LIMIT
+from civispark.session import checkpoint_root
 from civispark.schemas import (
     ISTAT,
     REGISTRY_CEASED,
@@ -68,6 +69,7 @@ def resolve_merged_codes(registry: DataFrame, checkpoint_every: int = 4) -> Data
     persisted, and every few rounds a checkpoint cuts the lineage, which
     doubles with each self-join.
     """
+    checkpoint_root(registry.sparkSession)
     succ = successors(registry)
     known = succ.select(F.col(REGISTRY_CODE).alias("_code"), F.col("successor").alias("_next"))
     links = succ.where(F.col("successor").isNotNull())

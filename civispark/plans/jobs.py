@@ -134,7 +134,6 @@ def coordinate_value_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_merged_codes(spark: SparkSession, root: str) -> DataFrame:
-    new_work_dir(spark, "resolve")
     return registry.resolve_merged_codes(tables.registry(spark, root))
 
 
