@@ -1,10 +1,16 @@
 """Forecast of located house numbers per municipality in the next release.
 
-Each municipality's located counts across releases form a short series; the
-forecast is the least-squares line through it (by release position) evaluated
-one release ahead, kept between 0 and the municipality's latest house-number
-count. With a single release the forecast is the last value. The fit uses
-Spark's regression aggregates, one group per municipality.
+Each municipality's located counts across the stored releases form a short
+series; its own forecast is the least-squares line through it (by release
+position) one release ahead, kept between 0 and its latest house-number count,
+or its last value when it has a single release.
+
+The national total has a longer history: saved manifests of earlier releases
+add to the stored ones. The national forecast is the least-squares line through
+that whole series, and the municipality forecasts are scaled to add up to it
+(top-down reconciliation), so the short local series borrow the long national
+trend. The fits use Spark's regression aggregates; the national figures are
+two numbers.
 """
 
 from __future__ import annotations
@@ -21,9 +27,31 @@ def release_positions(labels: DataFrame) -> DataFrame:
     return labels.select(RELEASE).distinct().withColumn("position", F.row_number().over(Window.orderBy(RELEASE)))
 
 
-def coverage_forecast(report: DataFrame, labels: DataFrame) -> DataFrame:
+def national_forecast(figures: DataFrame, next_label: str) -> float | None:
+    """The national located total forecast for ``next_label`` from the series
+    of release figures (one row per release), by a least-squares line over
+    release positions."""
+    series = release_positions(figures.select(RELEASE).union(figures.sparkSession.createDataFrame([(next_label,)], f"{RELEASE} string")))
+    fitted = (
+        figures.join(series, RELEASE)
+        .agg(
+            F.regr_slope(F.col("tot_civici_con_coord").cast("double"), F.col("position").cast("double")).alias("slope"),
+            F.regr_intercept(F.col("tot_civici_con_coord").cast("double"), F.col("position").cast("double")).alias("intercept"),
+            F.max_by("tot_civici_con_coord", "position").alias("last"),
+        )
+        .first()
+    )
+    at = series.where(F.col(RELEASE) == next_label).first()["position"]
+    if fitted["intercept"] is None:
+        return None if fitted["last"] is None else float(fitted["last"])
+    return max(0.0, fitted["intercept"] + fitted["slope"] * at)
+
+
+def coverage_forecast(report: DataFrame, labels: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """Per municipality: releases seen, last release and its counts, the fitted
-    slope per release and the forecast for the release after the last one."""
+    slope per release, its own forecast for the release after the last one,
+    and that forecast reconciled with the national trend (equal to the own
+    forecast when no national series is given)."""
     positions = F.broadcast(release_positions(labels))
     next_position = (positions.agg(F.max("position")).first()[0] or 0) + 1
     series = report.join(positions, RELEASE).select(
@@ -38,7 +66,6 @@ def coverage_forecast(report: DataFrame, labels: DataFrame) -> DataFrame:
         F.max(RELEASE).alias("last_release"),
         F.max_by("y", "x").alias("last_located"),
         F.max_by("num_civici", "x").alias("last_civici"),
-        F.max("x").alias("last_x"),
         F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
     )
@@ -46,7 +73,7 @@ def coverage_forecast(report: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("intercept") + F.col("slope") * F.lit(float(next_position))
     )
     bounded = F.least(F.greatest(raw, F.lit(0.0)), F.col("last_civici").cast("double"))
-    return fitted.select(
+    own = fitted.select(
         MUNICIPALITY,
         "releases",
         "last_release",
@@ -55,3 +82,12 @@ def coverage_forecast(report: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("slope").alias("slope_per_release"),
         bounded.alias("forecast_located"),
     )
+    scale = None
+    if figures is not None:
+        latest = labels.agg(F.max(RELEASE)).first()[0]
+        target = national_forecast(figures.where(F.col(RELEASE) <= latest), f"{latest}~next")
+        total = own.agg(F.sum("forecast_located")).first()[0]
+        if target is not None and total:
+            scale = target / total
+    reconciled = F.col("forecast_located") * F.lit(scale) if scale is not None else F.col("forecast_located")
+    return own.withColumn("reconciled_forecast", reconciled)

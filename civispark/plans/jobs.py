@@ -208,7 +208,7 @@ def approx_top_located(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.coverage_forecast(_report(spark, root), _releases(spark, root))
+    return forecast.coverage_forecast(_report(spark, root), _releases(spark, root), _figures(spark, root))
 
 
 def coordinate_imputation(spark: SparkSession, root: str) -> DataFrame:

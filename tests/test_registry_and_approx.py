@@ -158,3 +158,21 @@ def test_coordinate_outliers_find_planted_points(spark):
     df = spark.createDataFrame(rows, "PROGR_CIVICO long, release string, CODICE_COMUNE string, COORD_X_COMUNE string, COORD_Y_COMUNE string")
     found = {r["PROGR_CIVICO"] for r in quality.coordinate_outliers(df).collect()}
     assert found == set(planted)
+
+
+def test_forecast_held_out_on_linear_series(spark):
+    from civispark.operators import forecast
+
+    labels = ["20250101", "20250201", "20250301", "20250401", "20250501"]
+    rows = []
+    for town, (a, b) in {"M001": (10, 5), "M002": (100, -10), "M003": (0, 2)}.items():
+        for i, label in enumerate(labels, start=1):
+            rows.append((label, town, 0, 1000, a + b * i, ""))
+    report = spark.createDataFrame(rows, "release string, CODICE_COMUNE string, num_strade long, num_civici long, num_civici_con_coord long, CODICE_ISTAT string")
+    known = report.where(F.col("release") < labels[-1])
+    held = {r["CODICE_COMUNE"]: r["num_civici_con_coord"] for r in report.where(F.col("release") == labels[-1]).collect()}
+    figures = known.groupBy("release").agg(F.sum("num_civici_con_coord").alias("tot_civici_con_coord"))
+    got = {r["CODICE_COMUNE"]: r for r in forecast.coverage_forecast(known, known.select("release"), figures).collect()}
+    for town, value in held.items():
+        assert got[town]["forecast_located"] == pytest.approx(value)
+        assert got[town]["reconciled_forecast"] == pytest.approx(value)
