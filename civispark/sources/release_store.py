@@ -64,6 +64,9 @@ def read_release(spark: SparkSession, path: str, releases: list[str] | None = No
     """Scan a release-partitioned table with ``release`` as text; a list of
     releases prunes the partitions read."""
     inferred = spark.read.parquet(path).schema
+    if RELEASE not in inferred.fieldNames() or isinstance(inferred[RELEASE].dataType, T.StringType):
+        df = spark.read.parquet(path)
+        return df if releases is None else df.where(F.col(RELEASE).isin(list(releases)))
     schema = T.StructType(
         [T.StructField(f.name, T.StringType(), True) if f.name == RELEASE else f for f in inferred.fields]
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civispark.sources.release_store import read_release
+
 TABLE_NAMES = (
     "address_rows",
     "street_rows",
@@ -24,8 +26,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table; columns and filters are pruned by the optimizer."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one stored table; columns and filters are pruned by the optimizer.
+
+    A table may be a single Parquet file or a folder partitioned by release
+    (``release=<label>``); either way ``release`` comes back as text.
+    """
+    return read_release(spark, table_path(root, name))
 
 
 def addresses(spark: SparkSession, root: str) -> DataFrame:

@@ -99,3 +99,16 @@ def test_written_outputs_are_found_again(spark, scratch):
     listing = exports.list_files(spark, os.path.join(out, "report"))
     assert listing.where(F.col("path").startswith("report/report_comuni_20250101.csv/")).count() >= 1
     assert releases.release_catalog(listing).count() == 0
+
+
+def test_jobs_read_a_release_partitioned_store(spark, scratch, sf0001):
+    from civispark import tables
+    from civispark.plans import jobs
+    from civispark.sources.release_store import write_release
+
+    root = os.path.join(scratch, "register")
+    for name in ("address_rows", "street_rows"):
+        write_release(tables.read_table(spark, sf0001, name), tables.table_path(root, name))
+    a = sorted(map(tuple, jobs.municipality_report(spark, root).collect()))
+    b = sorted(map(tuple, jobs.municipality_report(spark, sf0001).collect()))
+    assert a == b and dict(jobs.municipality_report(spark, root).dtypes)["release"] == "string"
