@@ -262,7 +262,9 @@ def process_releases(
     report = municipality_report(streets.where(wanted), addresses.where(wanted)).persist(StorageLevel.MEMORY_AND_DISK)
     persisted = [report]
     try:
-        exports.write_per_release(exports.report_lines(report), paths["report"], exports.REPORT_PREFIX)
+        exports.write_per_release(
+            exports.report_lines(report, labels), paths["report"], exports.REPORT_PREFIX, labels=releases
+        )
         summary = release_summary(report, labels).persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(summary)
         report_rows = report.groupBy(RELEASE).agg(F.count(F.lit(1)).alias("report_rows"))
@@ -274,11 +276,15 @@ def process_releases(
             ranking = georeferenced_ranking(addresses.where(wanted), registry, ordered=False).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
-            exports.write_per_release(exports.ranking_lines(ranking), paths["report"], exports.RANKING_PREFIX)
+            exports.write_per_release(
+                exports.ranking_lines(ranking, labels), paths["report"], exports.RANKING_PREFIX, labels=releases
+            )
             ranking_rows = ranking.groupBy(RELEASE).agg(F.count(F.lit(1)).alias("ranking_rows"))
             persisted.append(ranking)
 
         figures = summary if other_figures is None else _figures_for(other_figures, summary)
+        figures = figures.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(figures)
         previous = rel.previous_releases(figures.select(RELEASE), labels).select(
             RELEASE, F.col("previous_earlier").alias("previous_release")
         )

@@ -21,10 +21,11 @@ REPORT_PREFIX = "report_comuni_"
 RANKING_PREFIX = "comuni_con_civici_georeferenziati_"
 
 
-def csv_lines(rows: DataFrame, columns: list[str], order: list[Column]) -> DataFrame:
+def csv_lines(rows: DataFrame, columns: list[str], order: list[Column], labels: DataFrame | None = None) -> DataFrame:
     """Header plus data lines per release, numbered from 1 (the header), in
-    ``order`` within each release."""
-    labels = rows.select(RELEASE).distinct()
+    ``order`` within each release. ``labels`` (one row per release) gives a
+    header to releases without rows too."""
+    labels = rows.select(RELEASE).distinct() if labels is None else labels.select(RELEASE).distinct()
     header = labels.select(RELEASE, F.lit(1).cast("long").alias("line_no"), F.lit(",".join(columns)).alias("line"))
     numbered = rows.select(
         RELEASE,
@@ -34,14 +35,14 @@ def csv_lines(rows: DataFrame, columns: list[str], order: list[Column]) -> DataF
     return header.unionByName(numbered)
 
 
-def report_lines(report: DataFrame) -> DataFrame:
+def report_lines(report: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """The report CSV of each release, ordered by municipality code."""
-    return csv_lines(report, REPORT_COLUMNS, [F.asc(MUNICIPALITY)])
+    return csv_lines(report, REPORT_COLUMNS, [F.asc(MUNICIPALITY)], labels)
 
 
-def ranking_lines(ranking: DataFrame) -> DataFrame:
+def ranking_lines(ranking: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """The ranking CSV of each release, in ranking order."""
-    return csv_lines(ranking, RANKING_COLUMNS, ranking_order())
+    return csv_lines(ranking, RANKING_COLUMNS, ranking_order(), labels)
 
 
 def comparison_file_name(old: str, new: str) -> str:
@@ -77,10 +78,14 @@ def write_lines(lines: DataFrame, path: str, line_sep: str = "\n") -> None:
     )
 
 
-def write_per_release(lines: DataFrame, folder: str, prefix: str, line_sep: str = "\n") -> list[str]:
+def write_per_release(
+    lines: DataFrame, folder: str, prefix: str, line_sep: str = "\n", labels: list[str] | None = None
+) -> list[str]:
     """Write each release's lines to ``folder/<prefix><release>.csv``; returns
-    the paths written. Only the releases present in ``lines`` are replaced."""
-    labels = sorted(r[RELEASE] for r in lines.select(RELEASE).distinct().collect())
+    the paths written. Only the given releases (by default those present in
+    ``lines``) are replaced."""
+    if labels is None:
+        labels = sorted(r[RELEASE] for r in lines.select(RELEASE).distinct().collect())
     paths = []
     for label in labels:
         target = f"{folder.rstrip('/')}/{prefix}{label}.csv"

@@ -121,3 +121,12 @@ def test_resumed_ingest_equals_one_run(spark, scratch):
         for r in pipeline.completed_rows(spark, out, kind).groupBy("file_name").count().collect():
             stored[r["file_name"]] = r["count"]
     assert stored == full
+
+
+def test_release_without_ranking_rows_gets_a_header_only_file(spark, scratch):
+    out = os.path.join(scratch, "out")
+    no_match = spark.createDataFrame([("999999", "Nessuno", "ZZ")], "CODISTAT string, DENOMINAZIONE_IT string, SIGLAPROVINCIA string")
+    rows = dict(pipeline.run_release(spark, delivery(spark), out, no_match, None).collect())
+    assert rows["ranking"] == 0
+    lines = exports.read_lines(spark, f"{out}/report/comuni_con_civici_georeferenziati_20250301.csv").collect()
+    assert [r["line"] for r in lines] == ["comune,provincia,CODISTAT,CODICE_ISTAT,civici_georeferenziati"]
