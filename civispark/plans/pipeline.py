@@ -12,6 +12,9 @@ Output layout under an output folder::
     metadata/stats_<r>.json/           manifest, written last
     comparisons/diff_<new>_vs_<old>.csv/
 
+A resumable ingest keeps the same stores with a ``_by_file`` suffix,
+partitioned by (release, file_name), and a log of completed files.
+
 Every write replaces only the releases processed. Aggregations group by
 release, so processing many releases at once gives the same rows as
 processing each alone.
@@ -37,7 +40,6 @@ from civispark.sources import exports
 from civispark.sources.manifests import nest_manifest, processed_at, write_manifest
 from civispark.sources.release_store import read_release, replace_releases, write_release
 
-
 LOG = logging.getLogger(__name__)
 
 
