@@ -82,12 +82,13 @@ def coverage_forecast(report: DataFrame, labels: DataFrame, figures: DataFrame |
         F.col("slope").alias("slope_per_release"),
         bounded.alias("forecast_located"),
     )
-    scale = None
+    target = None
     if figures is not None:
         latest = labels.agg(F.max(RELEASE)).first()[0]
         target = national_forecast(figures.where(F.col(RELEASE) <= latest), f"{latest}~next")
-        total = own.agg(F.sum("forecast_located")).first()[0]
-        if target is not None and total:
-            scale = target / total
-    reconciled = F.col("forecast_located") * F.lit(scale) if scale is not None else F.col("forecast_located")
+    if target is None:
+        return own.withColumn("reconciled_forecast", F.col("forecast_located"))
+    # one row per municipality: the total runs over a short, bounded table
+    total = F.sum("forecast_located").over(Window.partitionBy())
+    reconciled = F.when(total > 0, F.col("forecast_located") * F.lit(target) / total).otherwise(F.col("forecast_located"))
     return own.withColumn("reconciled_forecast", reconciled)
