@@ -32,19 +32,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the
+    context's checkpoint folder.
 
     On a cluster the setting must name storage that every executor sees. Only a
-    local-mode session without the setting gets a fresh temporary folder.
+    local-mode session with neither gets a fresh temporary folder, registered
+    as its checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="civispark-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
