@@ -38,9 +38,11 @@ def pair_roles(pairs: DataFrame) -> DataFrame:
 
     Two rows per release label, broadcast to the scan.
     """
-    new = pairs.select(F.col(RELEASE).alias("_pair"), F.col(RELEASE).alias("_from"), F.lit(True).alias("_new"))
-    old = pairs.select(F.col(RELEASE).alias("_pair"), F.col("previous_release").alias("_from"), F.lit(False).alias("_new"))
-    return new.unionByName(old).join(pairs.select(F.col(RELEASE).alias("_pair"), "previous_release"), "_pair")
+    roles = F.array(
+        F.struct(F.col(RELEASE).alias("_from"), F.lit(True).alias("_new")),
+        F.struct(F.col("previous_release").alias("_from"), F.lit(False).alias("_new")),
+    )
+    return pairs.select(F.col(RELEASE).alias("_pair"), "previous_release", F.inline(roles))
 
 
 def tag_with_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
