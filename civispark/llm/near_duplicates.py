@@ -12,7 +12,8 @@ Groups are never expanded into all their pairs:
 * documents with equal sets are one class, represented by its smallest id;
 * each representative is first compared with one document only, the smallest id
   of the bucket with which it shares the most bands;
-* documents that share a bucket but not yet a component are compared next.
+* documents that share a bucket but not yet a component are compared next, if
+  their sketches agree in about as many coordinates as similar ones do.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civispark.llm import text
@@ -31,8 +32,11 @@ from civispark.llm.workspace import stored
 SIZE, BAND = 128, 4
 #: Percent of the union that the intersection must reach.
 SIMILARITY = 75
-#: Documents of a bucket outside its main component that are compared with all of it directly.
-FEW = 32
+#: Differing coordinates, of 4 bits each, above which a pair is not compared. Pairs at the
+#: least similarity differ in 30 with a deviation of 4.8, so about 1 in 10,000 differs in more.
+DIFFERENT = 48
+_NIBBLES = 0x1111111111111111
+_MARKS = [f"mark{k}" for k in range(SIZE // 16)]
 _TURN = text.mix(np.arange(1, 2 * SIZE + 1, dtype=np.uint64))
 
 
@@ -67,13 +71,15 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text.slices(whole):
             values, at = text.shingles(batch.column(1))
             count = np.diff(at)
-            bands = (similarity_sketches(values, at).reshape(len(count), -1, BAND) * weight).sum(axis=2, dtype=np.uint64)
+            sketch = similarity_sketches(values, at)
+            bands = (sketch.reshape(len(count), -1, BAND) * weight).sum(axis=2, dtype=np.uint64)
             bands = text.mix(bands + np.arange(bands.shape[1], dtype=np.uint64))[count > 0]
             width = np.where(count > 0, SIZE // BAND, 0)
+            marks = ((sketch.reshape(len(count), -1, 16) & np.uint64(15)) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
             sums = [np.concatenate([[0], np.cumsum(text.mix(values + np.uint64(salt)), dtype=np.uint64)]).astype(np.uint64) for salt in (1, 2)]
             names = [pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums]
             listed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(width)]), pa.int32()), pa.array(bands.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count), *names, listed], ["id", "n_shingles", "set_a", "set_b", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count), *names, listed, *map(pa.array, marks.T.view(np.int64))], ["id", "n_shingles", "set_a", "set_b", "bands", *_MARKS])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,25 +100,27 @@ def _links(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame
     return stored(spark, pairs.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), "links")
 
 
-def _further_pairs(crowded: DataFrame, reps: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, and mostly two, but no component so far.
+def _differing(a: str, b: str) -> Column:
+    """Coordinates in which two sketches differ."""
+    total = F.lit(0)
+    for mark in _MARKS:
+        x = F.col(f"{a}.{mark}").bitwiseXOR(F.col(f"{b}.{mark}"))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        total += F.bit_count(x.bitwiseAND(F.lit(_NIBBLES)))
+    return total
 
-    A bucket with few documents outside its main component compares those with
-    all its documents. Any other bucket is split by a second shared band first.
-    """
+
+def _further_pairs(crowded: DataFrame, reps: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no component so far, and whose sketches resemble each other."""
     named = crowded.join(components.toDF("rep", "component"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    hubs = components.toDF("hub", "main")
-    named = named.join(hubs, "hub", "left").withColumn("outside", F.col("component") != F.coalesce("main", "hub"))
-    open_keys = named.groupBy("key").agg(F.count_if("outside").alias("n_outside")).where("n_outside > 0")
-    named = named.select("key", "rep", "component", "outside").join(open_keys, "key")
-    few = named.where(F.col("n_outside") <= FEW)
-    second = named.where(F.col("n_outside") > FEW).join(reps.select("rep", "bands"), "rep")
-    second = second.select(F.explode("bands").alias("other"), "key", "rep", "component").where("other > key").withColumn("key", F.xxhash64("key", "other")).drop("other")
-    columns = ["key", "a", "component_a"]
-    found = few.where("outside").select("key", "rep", "component").toDF(*columns).join(few.select("key", "rep", "component"), "key")
-    found = found.unionByName(second.toDF(*columns).join(second, "key"))
-    found = found.where("component_a <> component").select(F.greatest("a", "rep").alias("a"), F.least("a", "rep").alias("b"))
-    return found.distinct()
+    several = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    several = named.join(several.select("key"), "key").join(reps, "rep").select("key", "rep", "component", "n_shingles", "bands", *_MARKS)
+    alike = (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") > F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & (_differing("x", "y") <= DIFFERENT)
+    # sets of too different sizes cannot be similar, and a pair counts in one of its buckets only
+    alike &= (100 * F.least("x.n_shingles", "y.n_shingles") >= SIMILARITY * F.greatest("x.n_shingles", "y.n_shingles"))
+    alike &= F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
+    return several.alias("x").join(several.alias("y"), alike).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -125,10 +133,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     has no component and is kept. Other columns are ignored.
     """
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    sketched = stored(spark, documents.mapInArrow(_sketched, "id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+    sketched = stored(spark, documents.mapInArrow(_sketched, "id long, n_shingles long, set_a long, set_b long, bands array<long>" + "".join(f", {m} long" for m in _MARKS)), "sketches")
     usable = sketched.where("id is not null and n_shingles > 0")
     classes = stored(spark, usable.groupBy("set_a", "set_b").agg(F.min("id").alias("rep")), "classes")
-    reps = usable.join(classes, ["set_a", "set_b"]).where("id = rep").select("rep", "bands")
+    reps = usable.join(classes, ["set_a", "set_b"]).where("id = rep").select("rep", "n_shingles", "bands", *_MARKS)
 
     buckets = reps.select("rep", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
@@ -136,8 +144,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     nearest = crowded.where("rep > hub").groupBy("rep", "hub").count().groupBy("rep").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
     texts = documents.join(classes.select("rep").distinct(), F.col("id") == F.col("rep"), "left_semi")
     links = _links(spark, nearest.toDF("a", "b"), texts)
-    further = _links(spark, _further_pairs(crowded, reps, connected_components(spark, links)), texts)
-    components = connected_components(spark, links.union(further))
+    components = connected_components(spark, links)
+    further = _links(spark, _further_pairs(crowded, reps, components), texts)
+    if not further.isEmpty():
+        components = connected_components(spark, links.union(further))
 
     # an id stands in several classes when its rows differ, so ids are joined to their classes as links too
     renamed = classes.join(components, F.col("rep") == F.col("id"), "left").select("set_a", "set_b", F.coalesce("component", "rep").alias("component"))
