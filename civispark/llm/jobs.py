@@ -8,11 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civispark.llm import decontamination, language_id, mixing, near_duplicates, secret_scan
+from civispark.llm import decontamination, language_id, mixing, near_duplicates, repeated_text, secret_scan, token_files, url_filter, vector_links, warc
+from civispark.llm.workspace import new_work_dir
 
 #: Share of the corpus's tokens that each domain of the labelled table should get.
 TARGETS = {"sound": 0.95, "poor": 0.03, "toxic": 0.02}
 
+#: Sites, and parts of them, that are always taken or never.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -59,3 +63,38 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 75 % alike."""
     return near_duplicates.near_duplicates(spark, table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, counted in token files."""
+    return token_files.document_tokens(spark, table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to take, by their urls."""
+    return url_filter.judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back and report each capture."""
+    archive = new_work_dir(spark, "warc")
+    captures = warc.read_transactions(spark, warc.write_archives(spark, table(spark, folder, "pages"), archive), archive)
+    fields = F.col("metadata.fields")
+    size = F.coalesce("response.payload_bytes", fields["payload-bytes"].cast("long"))
+    return captures.select(
+        fields["page-id"].cast("long").alias("page_id"),
+        size.alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        fields["refers-to-page"].cast("long").alias("refers_to"),
+    )
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages that an earlier one has."""
+    return repeated_text.remove_repeats(table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of the same label that nearly coincide."""
+    return vector_links.link_vectors(spark, table(spark, folder, "embeddings"))

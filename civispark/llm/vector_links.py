@@ -102,7 +102,8 @@ def link_vectors(spark: SparkSession, vectors: DataFrame) -> DataFrame:
     vector = F.transform("embedding", lambda v: v.cast("double"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), vector.alias("vector"))
+    label = F.concat(F.col("label").cast("string"), F.lit("/"), F.size("embedding"))  # vectors of unequal length never meet
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), label.alias("label"), vector.alias("vector"))
     good = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & finite).withColumn("norm", norm).where("norm > 0")
     good = good.select("vec_id", "label", F.transform("vector", lambda v: v / F.col("norm")).alias("vector"))
     good = stored(spark, good.withColumn("class", F.sha2(F.concat_ws(",", "label", F.transform("vector", lambda v: v.cast("string"))), 256)), "vectors")
