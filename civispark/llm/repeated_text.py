@@ -28,9 +28,9 @@ from civispark.llm import text
 WINDOW, GRAM = 50, 8
 _WIDE = 2 * WINDOW  # no piece is longer
 #: Bytes of text whose pieces meet in one task, and whose spans are applied in one.
-BUCKET, PART = 4 << 20, 16 << 20
+BUCKET, PART = 2 << 20, 16 << 20
 _SPANS = -1
-_ZSTD = pa.Codec("zstd")
+_ZSTD = pa.Codec("zstd", compression_level=6)
 
 
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +119,7 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["bucket", "size", "n", "body"])
 
 
-def _bounded(batch: pa.RecordBatch, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _bounded(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with at most ``most`` bytes of text, or one longer text."""
     _, offsets = text.utf8(batch.column(1))
     at = 0
@@ -189,15 +189,16 @@ def _repeats(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
         piece = np.repeat(np.arange(len(first)), windows)
         place = np.repeat(begin[first] - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
         hashed = _hashes(sums, place, place + WINDOW)
+        del sums
         by = np.argsort(hashed)
         twice = hashed[by][1:] == hashed[by][:-1]
         shared = np.unique(by[np.concatenate([[False], twice]) | np.concatenate([twice, [False]])])
         piece, place = piece[shared], place[shared]
         if len(place):
             rest = end[first[piece]] - place
-            column = np.arange(_WIDE)
             padded = np.concatenate([data, np.zeros(_WIDE, np.uint8)])
-            suffixes = np.where(column < rest[:, None], padded[place[:, None] + column], 0).astype(np.uint8)
+            suffixes = np.lib.stride_tricks.sliding_window_view(padded, _WIDE)[place]
+            suffixes[np.arange(_WIDE) >= rest[:, None]] = 0
             left = np.where(place > begin[first[piece]], data[place - 1].astype(np.int64), -1)
             cover = interval_cover(suffixes, left, rest, doc[first[piece]])
             hit = cover > 0
