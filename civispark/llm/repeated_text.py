@@ -28,14 +28,14 @@ from civispark.llm import text
 WINDOW, GRAM = 50, 8
 _WIDE = 2 * WINDOW  # no piece is longer
 #: Bytes of text whose pieces meet in one task, and whose spans are applied in one.
-BUCKET, PART = 2 << 20, 16 << 20
+BUCKET, PART = 1 << 20, 16 << 20
 _SPANS = -1
 _ZSTD = pa.Codec("zstd", compression_level=6)
 
 
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums from which ``_hashes`` takes the hash of any stretch."""
-    power, inverse = text._powers(1 << max(20, (len(data) + 1).bit_length()))
+    power, inverse = text.powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
     return total, inverse

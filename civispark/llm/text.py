@@ -47,9 +47,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-@lru_cache(maxsize=2)
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``length`` powers of an odd base and of its inverse, modulo 2**64."""
+    return _powers(-(-length // _SEGMENT) * _SEGMENT)
+
+
+@lru_cache(maxsize=1)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
     base = int(_ODD[0])
     pair = []
     for b in (base, pow(base, -1, 1 << 64)):
@@ -77,7 +81,7 @@ def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         last = inside & edge[1:]
         last[:-1] |= inside[:-1] & ~inside[1:]
         start, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
-        power, inverse = _powers(1 << max(20, (len(part) + 1).bit_length()))
+        power, inverse = powers(len(part) + 1)
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_VALUE[part] * power[: len(part)], out=total[1:])
         hashes.append(mix((total[stop] - total[start]) * inverse[start]))
