@@ -89,6 +89,12 @@ def coverage_forecast(report: DataFrame, labels: DataFrame, figures: DataFrame |
     if target is None:
         return own.withColumn("reconciled_forecast", F.col("forecast_located"))
     # one row per municipality: the total runs over a short, bounded table
-    total = F.sum("forecast_located").over(Window.partitionBy())
-    reconciled = F.when(total > 0, F.col("forecast_located") * F.lit(target) / total).otherwise(F.col("forecast_located"))
-    return own.withColumn("reconciled_forecast", reconciled)
+    everywhere = Window.partitionBy()
+    total = F.sum("forecast_located").over(everywhere)
+    scaled = F.when(total > 0, F.col("forecast_located") * F.lit(target) / total).otherwise(F.col("forecast_located"))
+    bounded = own.withColumn("_scaled", scaled).withColumn("_bounded", F.least("_scaled", F.col("last_civici").cast("double")))
+    # what the bound cuts off goes to the others, in proportion to their house numbers left
+    room = F.col("last_civici") - F.col("_bounded")
+    cut, free = F.sum(F.col("_scaled") - F.col("_bounded")).over(everywhere), F.sum(room).over(everywhere)
+    share = F.when(cut > 0, room * F.least(F.lit(1.0), F.coalesce(F.try_divide(cut, free), F.lit(0.0)))).otherwise(0.0)
+    return bounded.withColumn("reconciled_forecast", F.col("_bounded") + share).drop("_scaled", "_bounded")

@@ -3,7 +3,7 @@ found in coordinate fields, and house numbers pointing to no street."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civispark.functions.coordinates import coordinate_class, coordinate_value
@@ -122,3 +122,24 @@ def coordinate_outliers(addresses: DataFrame, max_degrees: float = 0.5, accuracy
     return joined.select(
         RELEASE, MUNICIPALITY, ADDRESS_ID, "x", "y", "median_x", "median_y", distance.alias("distance")
     ).where(F.col("distance") > max_degrees)
+
+
+def registry_without_addresses(registry: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per release, current registry codes that no house number carries, with
+    the names of their current entries. Codes compare exactly."""
+    current = registry.where(F.col("DATACESSAZIONE").isNull() & F.col("CODISTAT").isNotNull())
+    current = current.groupBy("CODISTAT").agg(F.array_sort(F.collect_set("DENOMINAZIONE_IT")).alias("names"))
+    carried = addresses.select(RELEASE, F.col("CODICE_ISTAT").alias("CODISTAT")).distinct()
+    # a registry has a few thousand codes, and there is one row per release
+    expected = carried.select(RELEASE).distinct().crossJoin(current)
+    return expected.join(carried, [RELEASE, "CODISTAT"], "left_anti").select(RELEASE, "CODISTAT", "names")
+
+
+def release_arrival_profile(addresses: DataFrame, streets: DataFrame) -> DataFrame:
+    """Rows per delivered volume (all rows of a kind and release with one
+    arrival time), next to all rows of that kind and release on the same day."""
+    kinds = [t.select(RELEASE, F.lit(kind).alias("kind"), "received_at") for kind, t in (("addresses", addresses), ("streets", streets))]
+    volumes = kinds[0].union(kinds[1]).groupBy(RELEASE, "kind", "received_at").agg(F.count(F.lit(1)).alias("rows"))
+    volumes = volumes.withColumn("received_day", F.to_date("received_at"))
+    day = Window.partitionBy(RELEASE, "kind", "received_day")
+    return volumes.select(RELEASE, "kind", "received_at", "received_day", "rows", F.sum("rows").over(day).alias("day_rows"))

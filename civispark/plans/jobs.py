@@ -212,7 +212,15 @@ def coverage_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coordinate_imputation(spark: SparkSession, root: str) -> DataFrame:
-    return imputation.coordinate_imputation(tables.addresses(spark, root))
+    return imputation.coordinate_imputation(tables.addresses(spark, root), tables.streets(spark, root))
+
+
+def registry_without_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return quality.registry_without_addresses(tables.registry(spark, root), tables.addresses(spark, root))
+
+
+def release_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.release_arrival_profile(tables.addresses(spark, root), tables.streets(spark, root))
 
 
 # Manifests and release comparisons
@@ -352,13 +360,13 @@ def run_release(spark: SparkSession, root: str) -> DataFrame:
 def backfill_all_releases(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "backfill")
     labels = sorted(r[RELEASE] for r in _releases(spark, root).collect())
-    saved = manifests.manifest_figures(_latest_manifests(spark, root))
+    known = _figures(spark, root)
     return pipeline.process_releases(
         spark,
         tables.streets(spark, root),
         tables.addresses(spark, root),
         tables.registry(spark, root),
-        saved,
+        known,
         out,
         labels,
     )
@@ -367,8 +375,8 @@ def backfill_all_releases(spark: SparkSession, root: str) -> DataFrame:
 def rerun_release(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "rerun")
     labels = sorted(r[RELEASE] for r in _releases(spark, root).collect())
-    saved = manifests.manifest_figures(_latest_manifests(spark, root))
-    args = (tables.streets(spark, root), tables.addresses(spark, root), tables.registry(spark, root), saved, out)
+    known = _figures(spark, root)
+    args = (tables.streets(spark, root), tables.addresses(spark, root), tables.registry(spark, root), known, out)
     pipeline.process_releases(spark, *args, labels)
     for _ in range(2):
         pipeline.process_releases(spark, *args, [RERUN_RELEASE])

@@ -91,13 +91,16 @@ def street_source_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     return files.select("file_name", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
 
 
-def delivery_outputs(lines: DataFrame, file_headers: DataFrame) -> dict[str, DataFrame]:
+def delivery_outputs(
+    lines: DataFrame, file_headers: DataFrame, street_offsets: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Accepted addresses, accepted streets (with source_line) and rejected
-    lines of a delivery, each parsing only the files it needs."""
+    lines of a delivery, each parsing only the files it needs. A part of a
+    delivery needs the ``street_offsets`` of the whole."""
     kinds = {k: file_headers.where(F.col("kind") == k) for k in ("addresses", "streets")}
     addresses = dl.accepted_rows(dl.parse_lines(lines, kinds["addresses"]), dl.header_names(file_headers, "addresses"), file_headers)
     street_text = dl.accepted_rows(dl.parse_lines(lines, kinds["streets"]), dl.header_names(file_headers, "streets"), file_headers)
-    offsets = broadcast_if_small(street_source_lines(lines, file_headers))
+    offsets = broadcast_if_small(street_offsets or street_source_lines(lines, file_headers))
     streets = (
         street_text.select(
             *(dl.typed(c, dl.STREET_TYPES[c]) if c in dl.STREET_TYPES else F.col(c) for c in street_text.columns)
@@ -185,6 +188,7 @@ def ingest_resumable(
     """
     paths = {k: v + "_by_file" for k, v in _paths(out).items()}
     all_headers = dl.headers(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = street_source_lines(lines, all_headers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = check_delivery(lines, all_headers)
         done = {r["file_name"] for r in _ingest_log(spark, paths["log"]).select("file_name").collect()}
@@ -195,12 +199,13 @@ def ingest_resumable(
             if stop_after is not None and count >= stop_after:
                 break
             batch_headers = all_headers.where(F.col("file_name").isin(batch))
-            outputs = delivery_outputs(lines.where(F.col("file_name").isin(batch)), batch_headers)
+            outputs = delivery_outputs(lines.where(F.col("file_name").isin(batch)), batch_headers, offsets)
             for name in ("addresses", "streets", "quarantine"):
                 write_release(outputs[name], paths[name], extra_partitions=("file_name",))
             stored_log(spark, paths, batch_headers, labels, files=batch).write.mode("append").parquet(paths["log"])
     finally:
         all_headers.unpersist()
+        offsets.unpersist()
     return _ingest_log(spark, paths["log"]).where(F.col(RELEASE).isin(labels))
 
 
@@ -216,12 +221,13 @@ def _stored(spark: SparkSession, path: str, labels: list[str]) -> DataFrame:
 
 def _ingest_log(spark: SparkSession, path: str) -> DataFrame:
     """The ingest log, or an empty one when no file has been completed yet."""
+    schema = "file_name string, release string, kind string, rows bigint, rejected bigint"
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)  # a stopped first write can leave a folder without files
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], "file_name string, release string, kind string, rows bigint, rejected bigint")
+        return spark.createDataFrame([], schema)
 
 
 def completed_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:

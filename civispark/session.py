@@ -69,7 +69,7 @@ def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     """
     partitions = max(2 * total_cores, -(-input_bytes // (256 * MB)))
     return {
-        "spark.sql.shuffle.partitions": str(min(partitions, 200_000)),
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * MB),

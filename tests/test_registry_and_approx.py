@@ -124,7 +124,7 @@ def test_imputation_held_out_accuracy(spark):
                 held[key] = (x, y)
             text_x = None if hide else f"{x:.6f}".replace(".", ",")
             text_y = None if hide else f"{y:.6f}"
-            rows.append((key, "20250101", street, "M001", str(n), text_x, text_y))
+            rows.append((key, "20250101", street, f"M{street:03d}", str(n), text_x, text_y))
     df = spark.createDataFrame(
         rows, "PROGR_CIVICO long, release string, PROGR_NAZIONALE long, CODICE_COMUNE string, CIVICO string, COORD_X_COMUNE string, COORD_Y_COMUNE string"
     )
@@ -176,3 +176,16 @@ def test_forecast_held_out_on_linear_series(spark):
     for town, value in held.items():
         assert got[town]["forecast_located"] == pytest.approx(value)
         assert got[town]["reconciled_forecast"] == pytest.approx(value)
+
+
+def test_forecast_stays_within_the_house_numbers(spark):
+    from civispark.operators import forecast
+
+    labels = ["20250101", "20250201", "20250301"]
+    rows = [(label, town, 0, total, located + step * i, "") for i, label in enumerate(labels) for town, total, located, step in (("M001", 100, 100, 0), ("M002", 1000, 50, 10), ("M003", 500, 0, 0))]
+    report = spark.createDataFrame(rows, "release string, CODICE_COMUNE string, num_strade long, num_civici long, num_civici_con_coord long, CODICE_ISTAT string")
+    figures = spark.createDataFrame([(label, 150 + 100 * i) for i, label in enumerate(labels)], "release string, tot_civici_con_coord long")
+    got = {r["CODICE_COMUNE"]: r["reconciled_forecast"] for r in forecast.coverage_forecast(report, report.select("release").distinct(), figures).collect()}
+    assert got["M001"] == pytest.approx(100)
+    assert got["M002"] <= 1000 and got["M003"] <= 500
+    assert sum(got.values()) == pytest.approx(450)
