@@ -114,7 +114,7 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordB
             for b in np.flatnonzero(np.diff(at)):
                 k = keep[at[b] : at[b + 1]]
                 place = np.repeat(start[k] - (np.cumsum(size[k]) - size[k]), size[k]) + np.arange(size[k].sum())
-                out.append((int(b), int(size[k].sum()), len(k), _pack(doc[k], (start - offsets[row])[k], size[k].astype(np.uint8), data[place])))
+                out.append((int(b), int(size[k].sum()), len(k), _pack(np.diff(doc[k], prepend=0), (start - offsets[row])[k], size[k].astype(np.uint8), data[place])))
             columns = list(zip(*out, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["bucket", "size", "n", "body"])
 
@@ -167,7 +167,7 @@ def _repeats(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
         if size == _SPANS:
             spans.append((first, second, raw[16 * n :].view(np.int64)))
         else:
-            docs.append(first)
+            docs.append(np.cumsum(first))
             starts.append(second)
             sizes.append(raw[16 * n : 17 * n].astype(np.int64))
             texts.append(raw[17 * n :])
