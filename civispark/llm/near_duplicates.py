@@ -13,7 +13,8 @@ Groups are never expanded into all their pairs:
 * each representative is first compared with one document only, the smallest id
   of the bucket with which it shares the most bands;
 * documents that share a bucket but not yet a component are compared next, if
-  their sketches agree in about as many coordinates as similar ones do.
+  their sketches agree in about as many coordinates as similar ones do, and if
+  their differences from the document that both were compared with allow it.
 """
 
 from __future__ import annotations
@@ -82,22 +83,26 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count), *names, listed, *map(pa.array, marks.T.view(np.int64))], ["id", "n_shingles", "set_a", "set_b", "bands", *_MARKS])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose full shingle sets reach the similarity."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the full shingle sets of each pair: is it similar, and what does ``a`` lack and add."""
     for whole in batches:
         for batch in text.slices(whole, 1024):
-            sets = [text.shingles(batch.column(c)) for c in (2, 3)]
-            row = [np.repeat(np.arange(batch.num_rows), np.diff(at)).astype(np.uint64) << np.uint64(51) for _, at in sets]
-            key = np.sort(np.concatenate([r | values for r, (values, _) in zip(row, sets, strict=True)]))
-            both = np.bincount((key[1:][key[1:] == key[:-1]] >> np.uint64(51)).astype(np.int64), minlength=batch.num_rows)
-            union = np.diff(sets[0][1]) + np.diff(sets[1][1]) - both
-            yield batch.select([0, 1]).filter(pa.array((100 * both >= SIMILARITY * union) & (union > 0)))
-
-
-def _links(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose documents are similar."""
+            (one, at), (other, other_at) = (text.shingles(batch.column(c)) for c in (2, 3))
+            row, other_row = (np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(x)) for x in (at, other_at))
+            both = np.isin(row << np.uint64(51) | one, other_row << np.uint64(51) | other, assume_unique=True)
+            shared = np.bincount(row[both].astype(np.int64), minlength=batch.num_rows)
+            size, union = np.diff(other_at), np.diff(at) + np.diff(other_at) - shared
+            ends = np.concatenate([[0], np.cumsum(np.diff(at) - shared)])
+            added = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(one[~both].astype(np.uint32).view(np.int32)))
+            similar = (100 * shared >= SIMILARITY * union) & (union > 0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, (similar, size, size - shared)), added], ["a", "b", "similar", "size", "missing", "added"])
+
+
+def _compare(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with how their documents differ."""
     pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return stored(spark, pairs.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long"), "links")
+    pairs = pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compared, "a long, b long, similar boolean, size long, missing long, added array<int>")
+    return stored(spark, pairs, "compared")
 
 
 def _differing(a: str, b: str) -> Column:
@@ -111,15 +116,32 @@ def _differing(a: str, b: str) -> Column:
     return total
 
 
-def _further_pairs(crowded: DataFrame, reps: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component so far, and whose sketches resemble each other."""
+def _can_be_similar() -> Column:
+    """Whether ``x`` and ``y``, not both similar to the document they were compared with, can be similar.
+
+    If they add no shingle in common to that document's set, their intersection
+    is largest and their union smallest when one lacks all that the other lacks.
+    So every pair that fails both tests is below the similarity for certain.
+    """
+    lacking = [F.col("x.missing"), F.col("y.missing")]
+    most = F.col("x.size") - F.greatest(*lacking)
+    least = F.col("x.size") - F.least(*lacking) + F.size("x.added") + F.size("y.added")
+    return (100 * most >= SIMILARITY * least) | F.arrays_overlap("x.added", "y.added")
+
+
+def _further_pairs(crowded: DataFrame, reps: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no component so far, and that can still be similar."""
     named = crowded.join(components.toDF("rep", "component"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     several = named.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    several = named.join(several.select("key"), "key").join(reps, "rep").select("key", "rep", "component", "n_shingles", "bands", *_MARKS)
+    # an id whose rows have different texts was compared several times, and its differences rule nothing out
+    once = compared.groupBy("a").count().where("count = 1").select("a")
+    differences = compared.join(once, "a").select(F.col("a").alias("rep"), F.col("b").alias("met"), "size", "missing", "added")
+    several = named.join(several.select("key"), "key").select("key", "rep", "component").join(reps.drop("bands"), "rep").join(differences, "rep", "left")
     alike = (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") > F.col("y.rep")) & (F.col("x.component") != F.col("y.component")) & (_differing("x", "y") <= DIFFERENT)
-    # sets of too different sizes cannot be similar, and a pair counts in one of its buckets only
-    alike &= (100 * F.least("x.n_shingles", "y.n_shingles") >= SIMILARITY * F.greatest("x.n_shingles", "y.n_shingles"))
-    alike &= F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")
+    # sets of too different sizes cannot be similar
+    alike &= 100 * F.least("x.n_shingles", "y.n_shingles") >= SIMILARITY * F.greatest("x.n_shingles", "y.n_shingles")
+    alike &= F.coalesce(F.col("x.met") != F.col("y.rep"), F.lit(True))
+    alike &= F.coalesce(F.col("x.met") != F.col("y.met"), F.lit(True)) | _can_be_similar()
     return several.alias("x").join(several.alias("y"), alike).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
 
 
@@ -143,9 +165,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, id_column: str =
     crowded = stored(spark, buckets.join(shared.select("key", "hub"), "key"), "buckets")
     nearest = crowded.where("rep > hub").groupBy("rep", "hub").count().groupBy("rep").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
     texts = documents.join(classes.select("rep").distinct(), F.col("id") == F.col("rep"), "left_semi")
-    links = _links(spark, nearest.toDF("a", "b"), texts)
+    compared = _compare(spark, nearest.toDF("a", "b"), texts)
+    links = compared.where("similar").select("a", "b")
     components = connected_components(spark, links)
-    further = _links(spark, _further_pairs(crowded, reps, components), texts)
+    further = _compare(spark, _further_pairs(crowded, reps, compared, components), texts).where("similar").select("a", "b")
     if not further.isEmpty():
         components = connected_components(spark, links.union(further))
 
