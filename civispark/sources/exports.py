@@ -1,14 +1,14 @@
 """CSV exports of the report, the ranking and the comparison.
 
 Each export is first built as text lines (release, line_no, line), so its
-content can be checked as data, then written with one file per release:
-a folder named like the file, holding a single part file, since a release's
-report or ranking has one row per municipality.
+content can be checked as data, then written as one named file per release,
+since a release's report or ranking has one row per municipality.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,17 +65,39 @@ def comparison_lines(comparison: DataFrame, old: str, new: str) -> DataFrame:
     return header.unionByName(body)
 
 
+def _move_part_file(spark: SparkSession, written: str, path: str) -> None:
+    """Rename the only part file in the folder ``written`` to ``path``, in place
+    of an earlier file of that name."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    source = hadoop.Path(written)
+    part = source.getFileSystem(conf).globStatus(hadoop.Path(source, "part-*"))[0].getPath()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(part.toUri(), conf).rename(part, part.getFileSystem(conf).makeQualified(hadoop.Path(path)), overwrite)
+
+
 def write_lines(lines: DataFrame, path: str, line_sep: str = "\n") -> None:
-    """Write numbered lines as one text file, in line order."""
+    """Write numbered lines as the text file ``path``, in line order.
+
+    The file is written in a folder of its own beside ``path``, hidden from
+    Spark's readers, and renamed when it is whole. So a stopped write leaves an
+    earlier file as it was.
+    """
+    folder, name = path.rsplit("/", 1)
+    written = f"{folder}/_{name}-{uuid.uuid4().hex}"
     (
         lines.select("line_no", "line")
         .repartition(1)
         .sortWithinPartitions("line_no")
         .select("line")
-        .write.mode("overwrite")
-        .option("lineSep", line_sep)
-        .text(path)
+        .write.option("lineSep", line_sep)
+        .text(written)
     )
+    spark = lines.sparkSession
+    _move_part_file(spark, written, path)
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
+    own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def write_per_release(
@@ -117,15 +139,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(relative.alias("path"), F.col("length").alias("size"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
 
 
-def written_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Releases with a report written by this library under ``folder``: one
-    row per release folder ``report_comuni_<release>.csv``, with its number of
-    part files."""
-    files = list_files(spark, folder)
-    label = F.regexp_extract("path", "/" + REPORT_PREFIX + r"([0-9]{8})\.csv/part-[^/]*$", 1)
-    return files.select(label.alias(RELEASE)).where(F.col(RELEASE) != "").groupBy(RELEASE).agg(F.count(F.lit(1)).alias("files"))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of written text files back as (file_path, line) rows."""
     return spark.read.option("lineSep", "\n").text(path).select(
@@ -136,7 +149,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report CSV files written by ``write_per_release`` back as report rows.
 
-    The release comes from the folder name; an empty code field reads back as
+    The release comes from the file name; an empty code field reads back as
     the empty string it was written from.
     """
     schema = "CODICE_COMUNE string, num_strade long, num_civici long, num_civici_con_coord long, CODICE_ISTAT string"
@@ -148,7 +161,7 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(f"{folder.rstrip('/')}/{REPORT_PREFIX}*.csv")
     )
-    label = F.regexp_extract(F.col("_metadata.file_path"), REPORT_PREFIX + r"([0-9]{8})\.csv/", 1)
+    label = F.regexp_extract(F.col("_metadata.file_path"), REPORT_PREFIX + r"([0-9]{8})\.csv$", 1)
     return rows.select(
         label.alias(RELEASE),
         MUNICIPALITY,

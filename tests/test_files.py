@@ -91,14 +91,23 @@ def test_written_outputs_are_found_again(spark, scratch):
     )
     out = os.path.join(scratch, "out")
     pipeline.run_release(spark, lines, out, None, None, now="2025-01-02T00:00:00.000000")
-    catalog = exports.written_catalog(spark, os.path.join(out, "report")).collect()
-    assert [r["release"] for r in catalog] == ["20250101"]
+    catalog = releases.release_catalog(exports.list_files(spark, os.path.join(out, "report"))).collect()
+    assert [tuple(r) for r in catalog] == [("20250101", 1)]
     manifests = parse_manifests(read_manifest_json(spark, os.path.join(out, "metadata")))
     row = manifests.where(F.col("valid")).first()
     assert row["data_rilascio"] == "20250101" and row["tot_civici"] == 1 and row["indirizzi"] == "INDIR_ITA_20250101.parquet"
-    listing = exports.list_files(spark, os.path.join(out, "report"))
-    assert listing.where(F.col("path").startswith("report/report_comuni_20250101.csv/")).count() >= 1
-    assert releases.release_catalog(listing).count() == 0
+
+
+def test_exports_are_single_named_files_and_replace_earlier_ones(spark, scratch):
+    schema = "line_no long, line string"
+    path = os.path.join(scratch, "new", "diff.csv")
+    exports.write_lines(spark.createDataFrame([(2, "b"), (1, "a"), (3, "")], schema).repartition(3), path, "\r\n")
+    with open(path, "rb") as file:
+        assert file.read() == b"a\r\nb\r\n\r\n"
+    exports.write_lines(spark.createDataFrame([(1, "à")], schema), path)
+    with open(path, encoding="utf-8") as file:
+        assert file.read() == "à\n"
+    assert [name for name in os.listdir(os.path.dirname(path)) if not name.startswith(".")] == ["diff.csv"]
 
 
 def test_jobs_read_a_release_partitioned_store(spark, scratch, sf0001):

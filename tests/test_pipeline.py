@@ -71,16 +71,12 @@ def test_run_release_outputs(spark, scratch):
     assert [(r["line_no"], r["fields"], r["expected"]) for r in quarantine] == [(5, 6, 8)]
     diff = exports.read_lines(spark, f"{out}/comparisons/diff_20250301_vs_20250101.csv").collect()
     assert sorted(r["line"] for r in diff)[0] == "comuni_con_civici_georef,1,3,2\r"
-    with open(next(p for p in _files(f"{out}/comparisons") if p.endswith(".txt")), "rb") as f:
+    with open(f"{out}/comparisons/diff_20250301_vs_20250101.csv", "rb") as f:
         assert f.read().split(b"\r\n")[0] == b"metrica,vecchia,nuova,delta"
     streets = read_release(spark, f"{out}/store/streets").orderBy("source_line").collect()
     assert [r["source_line"] for r in streets] == [2, 3, 4]
 
 
-def _files(folder):
-    return [os.path.join(b, n) for b, _, ns in os.walk(folder) for n in ns if not n.startswith((".", "_"))]
-
-
 def test_without_registry_or_previous(spark, scratch):
     out = os.path.join(scratch, "out")
     rows = dict(pipeline.run_release(spark, delivery(spark), out, None, None).collect())
