@@ -6,7 +6,8 @@ table of (release, previous_release). Each row is tagged, by a broadcast join
 with two rows per release, as a ``new`` row of its own release's comparison and
 an ``old`` row of the next release's; one aggregation per (comparison, key)
 then holds both sides, so a diff costs one shuffle and no join of large
-tables.
+tables. House numbers, the largest table, are not even copied: see
+``address_changes``.
 """
 
 from __future__ import annotations
@@ -133,26 +134,44 @@ def municipality_changes(report: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+_WORD = 63  # releases per bit set, a non-negative long
+
+
 def address_changes(addresses: DataFrame) -> DataFrame:
     """House numbers added, removed, or that gained or lost coordinates between
     consecutive releases. A house number is located in a release when any of
     its rows there has both coordinates (report rule).
 
-    Rows are tagged with the comparisons they take part in and reduced in one
-    aggregation per (comparison, house number), combined map-side.
+    One aggregation per house number notes the releases that have it, and those
+    that locate it, as bits in label order; neighbouring bits then give the
+    changes. No row is copied, and only bit sets are shuffled. The list of
+    release labels is read first.
     """
-    rows = addresses.select(RELEASE, ADDRESS_ID, has_coordinates().alias("_located"))
-    tagged = tag_with_pairs(rows, consecutive_releases(addresses))
-    state = tagged.groupBy("_pair", ADDRESS_ID).agg(
-        F.bool_or(~F.col("_new")).alias("in_old"),
-        F.bool_or(F.col("_new")).alias("in_new"),
-        F.bool_or(~F.col("_new") & F.col("_located")).alias("located_old"),
-        F.bool_or(F.col("_new") & F.col("_located")).alias("located_new"),
-    )
-    change = (
-        F.when(~F.col("in_old"), F.lit("added"))
-        .when(~F.col("in_new"), F.lit("removed"))
-        .when(F.col("located_new") & ~F.col("located_old"), F.lit("gained_coordinates"))
-        .when(~F.col("located_new") & F.col("located_old"), F.lit("lost_coordinates"))
-    )
-    return state.select(F.col("_pair").alias(RELEASE), ADDRESS_ID, change.alias("change")).where(F.col("change").isNotNull())
+    found = addresses.select(RELEASE).where(F.col(RELEASE).isNotNull()).distinct().collect()
+    labels = sorted(row[RELEASE] for row in found)
+    rows = addresses.select(RELEASE, ADDRESS_ID, has_coordinates().alias("_located")).where(F.col(RELEASE).isin(labels))
+    sets = []
+    for word in range(0, len(labels), _WORD):
+        part = labels[word : word + _WORD]
+        place = F.array_position(F.array(*map(F.lit, part)), F.col(RELEASE)).cast("int")
+        bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)).otherwise(F.lit(0).cast("long"))
+        sets.append(F.bit_or(bit).alias(f"_in{word // _WORD}"))
+        sets.append(F.bit_or(F.when(F.col("_located"), bit).otherwise(F.lit(0).cast("long"))).alias(f"_at{word // _WORD}"))
+
+    def has(kind: str, release: int) -> Column:
+        return F.getbit(F.col(f"_{kind}{release // _WORD}"), F.lit(release % _WORD)) == 1
+
+    changes = []
+    for new in range(1, len(labels)):
+        old = new - 1
+        change = (
+            F.when(has("in", new) & ~has("in", old), F.lit("added"))
+            .when(has("in", old) & ~has("in", new), F.lit("removed"))
+            .when(has("at", new) & ~has("at", old), F.lit("gained_coordinates"))
+            .when(has("at", old) & ~has("at", new), F.lit("lost_coordinates"))
+        )
+        changes.append(F.struct(F.lit(labels[new]).alias(RELEASE), change.alias("change")))
+    if not changes:
+        return rows.select(RELEASE, ADDRESS_ID, F.lit(None).cast("string").alias("change")).where(F.lit(False))
+    state = rows.groupBy(ADDRESS_ID).agg(*sets)
+    return state.select(ADDRESS_ID, F.inline(F.array(*changes))).where("change is not null").select(RELEASE, ADDRESS_ID, "change")

@@ -53,12 +53,8 @@ def test_ranking_broadcasts_registry_after_aggregation(spark, sf0001):
 
 def test_address_changes_shuffle_rows_once(spark, sf0001):
     tree = formatted(jobs.address_changes(spark, sf0001)).split("\n\n")[0]
-    assert "SortMergeJoin" not in tree
-    assert "BroadcastHashJoin" in tree
-    # one exchange for the per-house-number aggregation; the others only
-    # carry the one-row-per-release tables (distinct labels, broadcast)
-    aggregation_exchanges = [line for line in tree.splitlines() if "Exchange" in line and "Broadcast" not in line]
-    assert len(aggregation_exchanges) <= 3
+    assert "Join" not in tree
+    assert tree.count("Exchange") == 1
 
 
 def test_duplicate_rows_aggregate_once(spark, sf0001):
