@@ -29,6 +29,7 @@ WINDOW, GRAM = 50, 8
 _WIDE = 2 * WINDOW  # no piece is longer
 #: Bytes of text whose pieces meet in one task, and whose spans are applied in one.
 BUCKET, PART = 1 << 20, 16 << 20
+_STRETCH = 8 << 20
 _SPANS = -1
 _ZSTD = pa.Codec("zstd", compression_level=6)
 
@@ -46,7 +47,18 @@ def _hashes(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, stop: np.nda
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and gram hashes of the pieces of all rows, in order; below 16 MB of text."""
+    """Starts, ends and gram hashes of the pieces of all rows, in order."""
+    found = []
+    for at in range(0, max(1, len(data)), _STRETCH):
+        part = data[at : at + _STRETCH + WINDOW - 1]  # each window starts in one stretch
+        start, stop, gram = _pieces(part, np.clip(offsets - at, 0, len(part)))
+        found.append((start + at, stop + at, gram))
+    start, stop, gram = map(np.concatenate, zip(*found, strict=True))
+    return start, stop, gram
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``pieces`` of less than 16 MB, as a place has 24 bits."""
     n = len(data) - WINDOW + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
