@@ -71,8 +71,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pages to take, by their urls."""
-    return url_filter.judge_pages(table(spark, folder, "pages"), URL_RULES)
+    """Which pages to take, by their urls and the labels of documents made from pages like them."""
+    pages = table(spark, folder, "pages").withColumn("document", url_filter.document_number(F.col("url")))
+    labels = domain_labels(table(spark, folder, "labels")).select(F.col("id").alias("document"), (F.col("domain") != "sound").alias("unwanted"))
+    return url_filter.judge_pages(pages, URL_RULES, labels)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Rules decide the pages they fit. For all others, a tree of path templates is
 learned per host. Segments that are rare at their place in a host's paths become
 wildcards; sibling branches whose share of blocked pages does not differ from
-that of all siblings together, measured on pages that rules decided, merge into
-one. A page is blocked if the smoothed share of blocked pages of its template
+that of all siblings together, measured on pages whose documents are labelled, merge
+into one. A page is blocked if the smoothed share of blocked pages of its template
 reaches a half; the share is drawn towards that of the host, and this one towards
 all pages, so that a template with little evidence follows its surroundings.
 """
@@ -32,6 +32,11 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
+def document_number(url: Column) -> Column:
+    """The number that ends the path of a page, before any extension: the id of its document; or null."""
+    return F.regexp_extract(split_url(url)[1], r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def matched_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest of ``rules`` (host and path, to verdict) that fits the host or a parent of it, or null."""
     fits = []
@@ -69,19 +74,26 @@ def _shares(templates: DataFrame) -> DataFrame:
     return rows.select("host", "template", ((blocked + WEIGHT * around) / (labelled + WEIGHT)).alias("share"))
 
 
-def judge_pages(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, template, share)``, one row per row of ``pages`` (page_id, url).
+def judge_pages(pages: DataFrame, rules: dict[str, str], labels: DataFrame) -> DataFrame:
+    """``(page_id, host, path, rule, verdict, template, share)``, one row per row of ``pages`` (page_id, url, document).
+
+    ``labels`` (document, unwanted) say which documents should not be taken; one
+    with labels for and against it should not.
 
     ``rules`` map hosts with the start of a path (``example.org/en/``) to ``allow``
     or ``block``. A null url, and one without ``://``, has an empty host and path,
     and is judged like any other page of that empty host.
     """
     host, path = split_url(F.col("url").cast("string"))
-    pages = pages.select("page_id", host.alias("host"), path.alias("path"))
+    pages = pages.select("page_id", "document", host.alias("host"), path.alias("path"))
     pages = pages.withColumn("rule", matched_rule(F.col("host"), F.col("path"), rules))
     verdict = reduce(lambda rest, rule: F.when(F.col("rule") == rule, rules[rule]).otherwise(rest), rules, F.lit(None).cast("string"))
     pages = _shapes(pages.withColumn("ruled", verdict))
-    templates = pages.groupBy("host", "template").agg(F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+    labels = labels.groupBy("document").agg(F.max("unwanted").alias("unwanted"))
+    # counted before the join, so that pages without a document never meet in one task
+    templates = pages.groupBy("host", "template", "document").agg(F.count("*").alias("n")).join(labels, "document", "left")
+    counts = [F.sum(F.when(c, F.col("n")).otherwise(0)).alias(name) for name, c in (("labelled", F.col("unwanted").isNotNull()), ("blocked", F.col("unwanted")))]
+    templates = templates.groupBy("host", "template").agg(*counts)
     pages = pages.join(_shares(templates), ["host", "template"])
     learned = F.when(F.col("share") >= BLOCKED, "block").otherwise("allow")
     return pages.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "template", "share")
