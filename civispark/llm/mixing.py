@@ -2,8 +2,8 @@
 
 Documents belong to domains softly. A naive Bayes classifier, trained on a
 labelled table, gives every document its posterior over the domains; its features
-are the last three characters of each word, which tell word endings, case and
-punctuation apart while the model stays small. Projected-gradient least squares
+are whole words as hashes, of which the model keeps the most telling. In scripts
+written without spaces, each character is a word. Projected-gradient least squares
 then fits a nonnegative rate per document - how often to sample it - such that
 the expected tokens of each domain meet their targets.
 
@@ -19,48 +19,50 @@ from pyspark.sql import functions as F
 
 from civispark.llm.workspace import stored
 
-#: Labelled documents that the classifier is trained on, and word endings that it keeps.
-TRAINING_ROWS, ENDINGS = 20_000, 10_000
+#: Labelled documents that the classifier is trained on, and words that it keeps.
+TRAINING_ROWS, WORDS = 20_000, 10_000
 #: Largest distance of a domain from its target, as a share of all tokens, and passes to reach it.
 TOLERANCE, PASSES = 1e-4, 60
-_PRIOR = "prior"  # longer than any ending
+_PRIOR = 0  # in place of a word's hash
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+_WORD = rf"[{_UNSPACED}]|[^\s\p{{Z}}{_UNSPACED}]+"
 
 
-def _endings(rows: DataFrame) -> DataFrame:
+def _words(rows: DataFrame) -> DataFrame:
     """One row per word, and one more without a word per document, after the columns of ``rows`` but ``text``."""
-    words = F.split(F.coalesce("text", F.lit("")), " ")
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), F.lit(0))
     others = [c for c in rows.columns if c != "text"]
     rows = rows.select(*others, F.concat(words, F.array(F.lit(None).cast("string"))).alias("words"))
-    rows = rows.select(*others, (F.size("words") - 1).alias("n_tokens"), F.explode("words").alias("word"))
-    return rows.select(*others, "n_tokens", F.coalesce(F.substring("word", -3, 3), F.lit(_PRIOR)).alias("ending"))
+    rows = rows.select(*others, F.greatest(F.size("words") - 1, F.lit(1)).alias("n_tokens"), F.explode("words").alias("word"))
+    return rows.select(*others, "n_tokens", F.when(F.col("word").isNull(), _PRIOR).otherwise(F.xxhash64("word")).alias("word"))
 
 
 def train(documents: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
-    """``(ending, w0, w1, ...)``: the log likelihood of each ending in each domain, at most ``ENDINGS`` rows.
+    """``(word, w0, w1, ...)``: the log likelihood of each word in each domain, at most ``WORDS`` rows.
 
     ``labels`` has ``id`` and ``domain``. Labels of other domains are ignored; a
     domain without labelled documents keeps the smoothed minimum.
     """
     labels = labels.where(F.col("domain").isin(domains) & F.col("id").isNotNull()).select("id", "domain").distinct()
     chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(max(1, labels.count()))) < TRAINING_ROWS)
-    words = _endings(documents.select("id", "text").join(F.broadcast(chosen), "id"))
-    counts = words.groupBy("ending").agg(*[F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)])
-    sizes = counts.where(F.col("ending") != _PRIOR).agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(len(domains))]).first()
-    rows = counts.where(F.col("ending") == _PRIOR).first()
+    words = _words(documents.select("id", "text").join(F.broadcast(chosen), "id"))
+    counts = words.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)])
+    sizes = counts.where(F.col("word") != _PRIOR).agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(len(domains))]).first()
+    rows = counts.where(F.col("word") == _PRIOR).first()
     prior = [rows[f"n{k}"] if rows else 0 for k in range(len(domains))]
     weights = [F.log((F.col(f"n{k}") + 0.1) / (n + 1000)) for k, n in enumerate(sizes)]
     mean = sum(weights[1:], weights[0]) / len(weights)
-    model = counts.where(F.col("ending") != _PRIOR).select("ending", sum([F.col(f"n{k}") for k in range(len(domains))], F.lit(0)).alias("n"), *[(w - mean).alias(f"w{k}") for k, w in enumerate(weights)])
+    model = counts.where(F.col("word") != _PRIOR).select("word", sum([F.col(f"n{k}") for k in range(len(domains))], F.lit(0)).alias("n"), *[(w - mean).alias(f"w{k}") for k, w in enumerate(weights)])
     telling = F.col("n") * (F.greatest(*[f"w{k}" for k in range(len(domains))], F.lit(0.0)) - F.least(*[f"w{k}" for k in range(len(domains))], F.lit(0.0)))
-    model = model.orderBy(telling.desc(), "ending").limit(ENDINGS - 1).drop("n")
-    start = documents.sparkSession.range(1).select(F.lit(_PRIOR).alias("ending"), *[F.log(F.lit((n + 1.0) / (sum(prior) + len(domains)))).alias(f"w{k}") for k, n in enumerate(prior)])
+    model = model.orderBy(telling.desc(), "word").limit(WORDS - 1).drop("n")
+    start = documents.sparkSession.range(1).select(F.lit(_PRIOR).cast("long").alias("word"), *[F.log(F.lit((n + 1.0) / (sum(prior) + len(domains)))).alias(f"w{k}") for k, n in enumerate(prior)])
     return model.union(start)
 
 
 def memberships(documents: DataFrame, model: DataFrame, domains: list[str]) -> DataFrame:
     """``(id, n_tokens, membership)``: each document's words and its posterior over ``domains``."""
-    words = _endings(documents.select(F.monotonically_increasing_id().alias("row"), "id", "text"))
-    scores = words.join(F.broadcast(model), "ending").groupBy("row").agg(F.first("id").alias("id"), F.first("n_tokens").alias("n_tokens"), *[F.sum(f"w{k}").alias(f"w{k}") for k in range(len(domains))])
+    words = _words(documents.select(F.monotonically_increasing_id().alias("row"), "id", "text"))
+    scores = words.join(F.broadcast(model), "word").groupBy("row").agg(F.first("id").alias("id"), F.first("n_tokens").alias("n_tokens"), *[F.sum(f"w{k}").alias(f"w{k}") for k in range(len(domains))])
     top = F.greatest(*[f"w{k}" for k in range(len(domains))], F.lit(float("-inf")))
     shares = [F.exp(F.col(f"w{k}") - top) for k in range(len(domains))]
     return scores.select("id", "n_tokens", F.array(*[s / sum(shares[1:], shares[0]) for s in shares]).alias("membership"))
