@@ -3,7 +3,9 @@
 Every window of ``WINDOW`` bytes belongs to the smallest hashed 8-byte gram in it.
 Neighbouring windows with the same gram form one piece of text, and equal windows
 have equal grams, so pieces dealt out by gram bring all copies of a window to one
-task without shipping every window.
+task without shipping every window. Grams that are common in all texts come last
+in that order. A window of nothing but common grams is a piece of its own, dealt
+by the hash of all its bytes, so no gram brings more to a task than it can hold.
 
 There, equal pieces are collapsed first. The windows that different pieces still
 share go into an enhanced suffix array. A scan with a stack walks its tree of
@@ -30,6 +32,8 @@ _WIDE = 2 * WINDOW  # no piece is longer
 #: Bytes of text whose pieces meet in one task, and whose spans are applied in one.
 BUCKET, PART = 1 << 20, 16 << 20
 _STRETCH = 8 << 20
+#: Occurrences that make a gram common; it is in at most 3 MB of pieces below that.
+COMMON = 1 << 15
 _SPANS = -1
 _ZSTD = pa.Codec("zstd", compression_level=6)
 
@@ -46,26 +50,61 @@ def _hashes(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, stop: np.nda
     return text.mix((sums[0][stop] - sums[0][start]) * sums[1][start])
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and gram hashes of the pieces of all rows, in order."""
+def _grams(data: np.ndarray) -> np.ndarray:
+    """The hash of the gram at each byte."""
+    padded = np.concatenate([data, np.zeros(GRAM, np.uint8)])
+    gram = np.ndarray(len(data), "<u8", padded, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
+    gram ^= gram >> np.uint64(32)
+    gram *= np.uint64(0xBF58476D1CE4E5B9)
+    return gram
+
+
+def _slot(gram: np.ndarray, slots: int) -> np.ndarray:
+    """Places of grams in a table of ``slots``, a power of two."""
+    return (gram >> np.uint64(65 - slots.bit_length())).astype(np.int64)
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch], slots: int, total: int, least: int) -> Iterator[pa.RecordBatch]:
+    """Slots and their grams, if these are so many that all ``total`` bytes of text may hold ``least``."""
+    counts, length = np.zeros(slots, np.int64), 0
+    for whole in batches:
+        for batch in _bounded(whole):
+            data, _ = text.utf8(batch.column(1))
+            for at in range(0, len(data), _STRETCH):
+                counts += np.bincount(_slot(_grams(data[at : at + _STRETCH]), slots), minlength=slots)
+            length += len(data)
+    # tasks that leave a slot out have less than half of ``least`` together
+    often = np.flatnonzero((counts > 0) & (counts * (2 * total / least) >= length))
+    yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], ["slot", "n"])
+
+
+def _common(rows: DataFrame, total: int) -> np.ndarray:
+    """A table of slots, true for those whose grams are common in ``rows`` (id, text)."""
+    slots, least = 1 << max(20, (total >> 13).bit_length()), COMMON
+    found = rows.mapInArrow(lambda batches: _occurrences(batches, slots, total, least), "slot long, n long")
+    table = np.zeros(slots, bool)
+    table[found.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least // 2).toArrow()["slot"].to_numpy()] = True
+    return table
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the pieces of all rows, in order; ``common`` is a table of slots."""
     found = []
     for at in range(0, max(1, len(data)), _STRETCH):
         part = data[at : at + _STRETCH + WINDOW - 1]  # each window starts in one stretch
-        start, stop, gram = _pieces(part, np.clip(offsets - at, 0, len(part)))
+        start, stop, gram = _pieces(part, np.clip(offsets - at, 0, len(part)), common)
         found.append((start + at, stop + at, gram))
     start, stop, gram = map(np.concatenate, zip(*found, strict=True))
     return start, stop, gram
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(data: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``pieces`` of less than 16 MB, as a place has 24 bits."""
     n = len(data) - WINDOW + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    padded = np.concatenate([data, np.zeros(GRAM, np.uint8)])
-    gram = np.ndarray(len(data), "<u8", padded, strides=(1,)) * np.uint64(0x9E3779B97F4A7C15)
-    gram ^= gram >> np.uint64(32)
-    gram *= np.uint64(0xBF58476D1CE4E5B9)
+    gram = _grams(data)
+    gram = (gram >> np.uint64(1)) | (common[_slot(gram, len(common))].astype(np.uint64) << np.uint64(63))
     low = np.uint64((1 << 24) - 1)
     least = (gram & ~low) | np.arange(len(gram), dtype=np.uint64)  # the leftmost of equal grams
     width, size = WINDOW - GRAM + 1, 1
@@ -79,7 +118,15 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     start = np.flatnonzero(fresh)
     last = np.concatenate([[True], fresh[1:] | ~inside[1:]])
     ends = np.flatnonzero(inside & np.concatenate([last[1:], [True]]))
-    return start, ends + WINDOW, text.mix(least[start] & ~low)
+    stop, key, single = ends + WINDOW, text.mix(least[start] & ~low), least[start] >> np.uint64(63) == 1
+    if single.any():
+        windows = np.where(single, stop - start - WINDOW + 1, 1)
+        piece = np.repeat(np.arange(len(start)), windows)
+        start = start[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+        single, key = single[piece], key[piece]
+        stop = np.where(single, start + WINDOW, stop[piece])
+        key[single] = _hashes(_sums(data), start[single], stop[single])
+    return start, stop, key
 
 
 def _joined(start: np.ndarray, stop: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,13 +147,13 @@ def _pack(*arrays: np.ndarray) -> bytes:
     return _ZSTD.compress(b"".join(a.tobytes() for a in arrays), asbytes=True)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pieces by bucket; of equal ones, those outside the smallest document are spans already."""
     for whole in batches:
         for batch in _bounded(whole):
             data, offsets = text.utf8(batch.column(1))
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            start, stop, gram = pieces(data, offsets)
+            start, stop, gram = pieces(data, offsets, common)
             row = np.searchsorted(offsets, start, "right") - 1
             doc, size = ids[row], stop - start
             same = _hashes(_sums(data), start, stop)
@@ -258,7 +305,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, parts = 1 + total // BUCKET, 1 + total // PART
-    cut = rows.where("id is not null and text is not null").mapInArrow(lambda batches: _cut(batches, buckets), "bucket int, size long, n long, body binary")
+    known = rows.where("id is not null and text is not null")
+    common = _common(known, total)
+    cut = known.mapInArrow(lambda batches: _cut(batches, buckets, common), "bucket int, size long, n long, body binary")
     spans = cut.groupBy("bucket").applyInPandas(lambda rows: _repeats(rows, parts), "part long, n long, body binary")
     rows = rows.withColumn("part", F.coalesce(F.pmod("id", F.lit(parts)), F.lit(0)).cast("long"))
     out = rows.groupBy("part").cogroup(spans.groupBy("part")).applyInPandas(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
