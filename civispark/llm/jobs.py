@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civispark.llm import decontamination, language_id, mixing, near_duplicates, repeated_text, secret_scan, token_files, url_filter, vector_links, warc
+from civispark.llm import decontamination, language_id, mixing, near_duplicates, quality, repeated_text, secret_scan, token_files, url_filter, vector_links, warc
 from civispark.llm.workspace import new_work_dir
 
 #: Share of the corpus's tokens that each domain of the labelled table should get.
@@ -100,3 +100,13 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of the same label that nearly coincide."""
     return vector_links.link_vectors(spark, table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good, learned from three quarters of the labelled ones."""
+    documents = table(spark, folder, "documents")
+    kept_back = lambda doc_id: F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2, F.lit(False))
+    labels = table(spark, folder, "labels").where(~kept_back(F.col("doc_id"))).select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
+    judge = quality.learn(documents, labels)
+    found = quality.score(documents, judge, keep=["doc_id"])
+    return found.select("document.doc_id", kept_back(F.col("document.doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
