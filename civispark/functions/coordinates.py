@@ -62,3 +62,10 @@ def coordinate_value(c: Column | str) -> Column:
     c = _col(c)
     numeric = c.rlike(r"^-?[0-9]+([.,][0-9]+)?\z")
     return F.when(numeric, F.regexp_replace(c, ",", ".").try_cast("double"))
+
+
+def degrees(c: Column | str, limit: int) -> Column:
+    """The coordinate as a number of degrees; null beyond ``limit`` either way
+    and for text that is no plain number."""
+    value = coordinate_value(c)
+    return F.when(F.abs(value) <= limit, value)

@@ -175,3 +175,34 @@ def address_changes(addresses: DataFrame) -> DataFrame:
         return rows.select(RELEASE, ADDRESS_ID, F.lit(None).cast("string").alias("change")).where(F.lit(False))
     state = rows.groupBy(ADDRESS_ID).agg(*sets)
     return state.select(ADDRESS_ID, F.inline(F.array(*changes))).where("change is not null").select(RELEASE, ADDRESS_ID, "change")
+
+
+def _tidy(c: str) -> Column:
+    """Text without any Unicode white space, ASCII letters in upper case; null as empty."""
+    bare = F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"(?U)\s", "")
+    return F.translate(bare, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def reissued_house_numbers(addresses: DataFrame) -> DataFrame:
+    """Addresses of two consecutive releases whose ids were all replaced.
+
+    An address is a street id with a house number and suffix, whatever their case
+    and white space; ``SNC``, ``0`` and the like name no single address. Only the
+    addresses found to have no id in common have their ids listed, so an address
+    with a huge number of rows is never gathered unless it is part of the result.
+    """
+    key = [STREET_ID, "civico", "esponente"]
+    named = addresses.where(F.col(STREET_ID).isNotNull() & F.col("CIVICO").rlike("[1-9]"))
+    ids = named.select(RELEASE, ADDRESS_ID, STREET_ID, _tidy("CIVICO").alias("civico"), _tidy("ESPONENTE").alias("esponente"))
+    tagged = tag_with_pairs(ids, consecutive_releases(addresses))
+    sides = tagged.groupBy("_pair", *key, ADDRESS_ID).agg(F.bool_or(~F.col("_new")).alias("_in_old"), F.bool_or("_new").alias("_in_new"))
+    stayed = F.bool_or("_in_old") & F.bool_or("_in_new") & ~F.bool_or(F.col("_in_old") & F.col("_in_new"))
+    replaced = sides.groupBy("_pair", *key).agg(stayed.alias("_replaced")).where("_replaced").drop("_replaced")
+    return (
+        sides.join(replaced, ["_pair", *key])
+        .groupBy(F.col("_pair").alias(RELEASE), *key)
+        .agg(
+            F.array_sort(F.collect_list(F.when(F.col("_in_old"), F.col(ADDRESS_ID)))).alias("old_ids"),
+            F.array_sort(F.collect_list(F.when(F.col("_in_new"), F.col(ADDRESS_ID)))).alias("new_ids"),
+        )
+    )

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civispark import tables
-from civispark.functions.coordinates import has_coordinates
-from civispark.operators import approx, changes, forecast, imputation, quality, ranking, registry, releases
+from civispark.functions.coordinates import degrees, has_coordinates
+from civispark.operators import approx, changes, directory, forecast, history, imputation, nearest, quality, ranking, registry, releases
 from civispark.operators import report as rep
 from civispark.operators import summary as summ
 from civispark.plans import pipeline
-from civispark.schemas import RELEASE
+from civispark.schemas import ADDRESS_ID, COORD_X, COORD_Y, RELEASE
 from civispark.session import new_work_dir
 from civispark.sources import delivered as dl
-from civispark.sources import exports, manifests
+from civispark.sources import exports, history_store, manifests
 from civispark.sources.release_store import read_release, write_release
 
 # The delivered release, and the default pair of releases to compare.
@@ -381,3 +381,38 @@ def rerun_release(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         pipeline.process_releases(spark, *args, [RERUN_RELEASE])
     return exports.read_reports(spark, f"{out}/report")
+
+
+# Directory and positions
+
+
+def address_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every house number of each release with street, municipality, province and position."""
+    return directory.address_directory(tables.addresses(spark, root), tables.streets(spark, root), tables.registry(spark, root))
+
+
+def nearest_house_number(spark: SparkSession, root: str) -> DataFrame:
+    """For each located house number of the new delivery, the nearest one in the newest stored release."""
+    delivered = dl.csv_text_scan(tables.delivered_lines(spark, root), "addresses")
+    points = delivered.select("file_name", "line_no", degrees(COORD_X, 180).alias("longitude"), degrees(COORD_Y, 90).alias("latitude"))
+    addresses = tables.addresses(spark, root)
+    newest = addresses.agg(F.max(RELEASE)).first()[0]
+    places = directory.positions(addresses.where(F.col(RELEASE) == newest))
+    return nearest.nearest(spark, points, places, ADDRESS_ID).select("file_name", "line_no", ADDRESS_ID, "distance_m")
+
+
+def reissued_house_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses that stayed from one release to the next while all their ids were replaced."""
+    return changes.reissued_house_numbers(tables.addresses(spark, root))
+
+
+def address_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store the history of all releases but the newest, take that one in, and read the whole back."""
+    addresses = tables.addresses(spark, root)
+    newest = history.release_labels(addresses)[-1:]
+    path = new_work_dir(spark, "history")
+    earlier = addresses.where(~F.col(RELEASE).isin(newest))
+    if not earlier.isEmpty():
+        history_store.start_history(spark, path, earlier)
+    history_store.extend_history(spark, path, addresses.where(F.col(RELEASE).isin(newest)))
+    return history_store.read_history(spark, path)
