@@ -13,7 +13,6 @@ once. A cut costs at most one phrase, the same for all languages.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -25,21 +24,20 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from civispark.llm import text
 
 UNDETERMINED = "und"
-#: Labelled texts per language that the automata are built from, and the characters used of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 40, 1000
-_LANE, _END = 512, 1 << 40
+#: Labelled texts per language that the automata are built from, and the most characters that one may have.
+SAMPLE_TEXTS, SAMPLE_CHARS = 40, 2000
+_LANE, _END = 512, 1 << 31
 
 
 def sample(labelled: DataFrame, text_column: str, language_column: str) -> tuple[tuple[str, str], ...]:
     """``(language, text)`` pairs, at most ``SAMPLE_TEXTS`` for each language.
 
-    The texts with the smallest hashes are taken, so the choice does not depend
-    on the order of rows; repeated texts count once.
+    Whole texts of at most ``SAMPLE_CHARS`` characters; those with the smallest
+    hashes are taken, so the choice does not depend on the order of rows. Repeated
+    texts count once.
     """
-    body = F.col(text_column)
-    part = F.substring(body, F.greatest(F.lit(1), (F.length(body) / 4).cast("int")), F.lit(SAMPLE_CHARS))
-    parts = labelled.where(body.isNotNull() & F.col(language_column).isNotNull()).select(F.col(language_column).cast("string").alias("language"), part.alias("part"))
-    parts = parts.where(F.length("part") > 0).withColumn("rank", F.pmod(F.xxhash64("part"), F.lit(1 << 30)))
+    parts = labelled.where(F.col(language_column).isNotNull()).select(F.col(language_column).cast("string").alias("language"), F.col(text_column).cast("string").alias("part"))
+    parts = parts.where(F.length("part").between(1, SAMPLE_CHARS)).withColumn("rank", F.pmod(F.xxhash64("part"), F.lit(1 << 30)))
     counts = parts.groupBy("language").agg(F.approx_count_distinct("part").alias("n")).collect()
     if not counts:
         return ()
@@ -96,7 +94,7 @@ def _tables(samples: tuple[tuple[str, str], ...]) -> tuple[list[str], np.ndarray
     for language in sorted(joined):
         symbols = _gaps_joined(classes[np.frombuffer(joined[language], np.uint8)])
         follow = _automaton(symbols.tolist())
-        fresh = np.full(width, base + _END, np.int64)
+        fresh = np.full(width, base + _END, np.uint32)
         for c, to in follow[0].items():
             fresh[c] = base + to * width + _END
         table = np.tile(fresh, (len(follow), 1))
@@ -135,8 +133,8 @@ def phrase_bits(column: pa.Array, samples: tuple[tuple[str, str], ...]) -> np.nd
         for step in range(_LANE):
             place = begin + step
             symbol = np.where(place < stop, symbols[np.minimum(place, len(symbols) - 1)], width - 1)
-            state = table[state + symbol]
-            count += state >> 40
+            state = table[state + symbol].astype(np.int64)
+            count += state >> 31
             state &= _END - 1
         for k in range(len(roots)):
             phrases[k] += np.bincount(row[at : at + 4096], count[k], len(lanes))
@@ -154,26 +152,29 @@ def identify(documents: DataFrame, samples: tuple[tuple[str, str], ...], text_co
     """
     names = sorted({language for language, _ in samples})
 
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text.slices(whole, 512):
-                column = batch.column(1)
-                data, offsets = text.utf8(column)
-                latin = np.concatenate([[0], np.cumsum((data | 0x20) - np.uint8(97) < 26)])[offsets]
-                lettered = np.diff(latin) > 0
-                for i in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
-                    lettered[i] = any(map(str.isalpha, column[i].as_py()))
-                if not names:
-                    lettered[:] = False
-                best, score = np.zeros(len(lettered), int), np.zeros(len(lettered))
-                if lettered.any():
-                    cost = phrase_bits(column, samples)
-                    best, ordered = cost.argmin(axis=0), np.sort(cost, axis=0)
-                    score = 1 - ordered[0] / ordered[1] if len(names) > 1 else np.ones(len(lettered))
-                languages = [names[k] if ok else UNDETERMINED for k, ok in zip(best, lettered, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(np.where(lettered, score, 0.0))], ["document", "lang_pred", "score"])
+    # only texts go to Python and only answers come back; the documents wait where they are
+    @F.arrow_udf(StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    def judged(texts: pa.Array) -> pa.Array:
+        languages, scores = [], [np.zeros(0)]
+        for at in range(0, len(texts), 512):
+            column = texts.slice(at, 512)
+            data, offsets = text.utf8(column)
+            latin = np.concatenate([[0], np.cumsum((data | 0x20) - np.uint8(97) < 26)])[offsets]
+            lettered = np.diff(latin) > 0
+            for i in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
+                lettered[i] = any(map(str.isalpha, column[i].as_py()))
+            if not names:
+                lettered[:] = False
+            best, score = np.zeros(len(lettered), int), np.zeros(len(lettered))
+            if lettered.any():
+                cost = phrase_bits(column, samples)
+                best, ordered = cost.argmin(axis=0), np.sort(cost, axis=0)
+                score = 1 - ordered[0] / ordered[1] if len(names) > 1 else np.ones(len(lettered))
+            languages += [names[k] if ok else UNDETERMINED for k, ok in zip(best, lettered, strict=True)]
+            scores.append(np.where(lettered, score, 0.0))
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
     document = F.struct(*[F.col(f"`{c}`") for c in keep or documents.columns]).alias("document")
-    rows = documents.select(document, F.col(text_column).cast("string").alias("text"))
-    schema = StructType([rows.schema["document"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(judged, schema)
+    # called once per text, however often its answer is used
+    answer = judged.asNondeterministic()(F.col(text_column).cast("string")).alias("answer")
+    return documents.select(document, answer).select("document", "answer.lang_pred", "answer.score")

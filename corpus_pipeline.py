@@ -17,7 +17,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Fill in missing languages; documents without any recognisable language go."""
     found = language_id.identify(docs, language_id.sample(docs, "text", "lang"))
     found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.select("document.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.select(F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred")).alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,11 +47,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def weigh_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add ``domain``, ``n_tokens`` and the sampling ``rate`` that brings domains to their target weights.
 
-    All documents stay; one without an id gets no rate.
+    All documents stay; one without an id gets no rate. Columns that already have
+    one of these names are replaced.
     """
     rates = mixing.mix(spark, docs, jobs.domain_labels(jobs.table(spark, folder, "labels")), jobs.TARGETS)
     rates = rates.groupBy("doc_id").agg(F.min("domain").alias("domain"), F.sum("n_tokens").alias("n_tokens"), F.avg("rate").alias("rate"))
-    return docs.join(rates, "doc_id", "left")
+    return docs.drop("domain", "n_tokens", "rate").join(rates, "doc_id", "left")
 
 
 STAGES = [
