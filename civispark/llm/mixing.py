@@ -25,12 +25,15 @@ TRAINING_ROWS, WORDS = 20_000, 10_000
 TOLERANCE, PASSES = 1e-4, 60
 _PRIOR = 0  # in place of a word's hash
 _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
-_WORD = rf"[{_UNSPACED}]|[^\s\p{{Z}}{_UNSPACED}]+"
+_WORD, _SPACED_WORD = rf"[{_UNSPACED}]|[^\s\p{{Z}}{_UNSPACED}]+", r"[^\s\p{Z}]+"
+#: Holds every character of the unspaced scripts; a cheap test that most texts fail.
+_MAY_BE_UNSPACED = r"[\x{0E00}-\x{10FFFF}&&[^\x{2000}-\x{2BFF}]]"
 
 
 def _words(rows: DataFrame) -> DataFrame:
     """One row per word, and one more without a word per document, after the columns of ``rows`` but ``text``."""
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), F.lit(0))
+    text = F.coalesce("text", F.lit(""))
+    words = F.when(text.rlike(_MAY_BE_UNSPACED), F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))).otherwise(F.regexp_extract_all(text, F.lit(_SPACED_WORD), F.lit(0)))
     others = [c for c in rows.columns if c != "text"]
     rows = rows.select(*others, F.concat(words, F.array(F.lit(None).cast("string"))).alias("words"))
     rows = rows.select(*others, F.greatest(F.size("words") - 1, F.lit(1)).alias("n_tokens"), F.explode("words").alias("word"))
@@ -47,6 +50,7 @@ def train(documents: DataFrame, labels: DataFrame, domains: list[str]) -> DataFr
     chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(max(1, labels.count()))) < TRAINING_ROWS)
     words = _words(documents.select("id", "text").join(F.broadcast(chosen), "id"))
     counts = words.groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)])
+    counts = stored(documents.sparkSession, counts, "word-counts")
     sizes = counts.where(F.col("word") != _PRIOR).agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(len(domains))]).first()
     rows = counts.where(F.col("word") == _PRIOR).first()
     prior = [rows[f"n{k}"] if rows else 0 for k in range(len(domains))]
