@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from civispark.session import new_work_dir, stored
 
-from civispark.session import new_work_dir
-
-
-def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    The result has no lineage, so a lost executor costs no recomputation of what
-    came before, and a costly step read several times runs once.
-    """
-    path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["new_work_dir", "stored"]
