@@ -275,22 +275,42 @@ def _repeats(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     return pd.DataFrame(body, columns=["part", "n", "body"])
 
 
+def _parted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Whole documents, compressed together by part; ``known`` in a body tells which have an id."""
+    for whole in batches:
+        for batch in _bounded(whole, PART):
+            known = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            ids = batch.column(0).fill_null(0).to_numpy()
+            order = np.argsort(ids % parts, kind="stable")
+            part, ids, known = (ids % parts)[order], ids[order], known[order]
+            data, offsets = text.utf8(batch.column(1).take(pa.array(order)))
+            first = np.flatnonzero(np.diff(part, prepend=-1))
+            last = np.append(first[1:], len(part))
+            bodies = [_pack(ids[a:b], np.diff(offsets[a : b + 1]), known[a:b], data[offsets[a] : offsets[b]]) for a, b in zip(first, last, strict=True)]
+            columns = [pa.array(part[first]), pa.array(offsets[last] - offsets[first]), pa.array(last - first), pa.array(bodies, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "size", "n", "body"])
+
+
 def _removed(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     """What stays of each document of a part."""
     raw = [np.frombuffer(_ZSTD.decompress(body, 24 * n, asbytes=True), np.int64).reshape(3, n) for n, body in zip(found["n"], found["body"], strict=True)]
     doc, start, stop = np.concatenate(raw, axis=1) if raw else np.zeros((3, 0), np.int64)
     doc, start, stop = _joined(start, stop, doc)
     out = []
-    for i, body in zip(rows["id"], rows["text"], strict=True):
-        body = (body or "").encode()
-        low, high = (0, 0) if pd.isna(i) else np.searchsorted(doc, [i, i + 1])
-        kept, at, gone = hashlib.sha256(), 0, 0
-        for s, e in zip(start[low:high].tolist(), stop[low:high].tolist(), strict=True):
-            kept.update(body[at:s])
-            gone += min(e, len(body)) - min(s, len(body))
-            at = e
-        kept.update(body[at:])
-        out.append((i, len(body), gone, high - low, kept.hexdigest()))
+    for size, n, packed in zip(rows["size"], rows["n"], rows["body"], strict=True):
+        body = memoryview(_ZSTD.decompress(packed, 17 * n + size, asbytes=True))
+        ids, sizes = np.frombuffer(body[: 16 * n], np.int64).reshape(2, n)
+        known, ends = np.frombuffer(body[16 * n : 17 * n], bool), 17 * n + np.cumsum(sizes)
+        lows, highs = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
+        for i, has_id, length, end, low, high in zip(*(x.tolist() for x in (ids, known, sizes, ends, lows, highs)), strict=True):
+            document, kept, at, gone = body[end - length : end], hashlib.sha256(), 0, 0
+            low = low if has_id else high
+            for s, e in zip(start[low:high].tolist(), stop[low:high].tolist(), strict=True):
+                kept.update(document[at:s])
+                gone += min(e, length) - min(s, length)
+                at = e
+            kept.update(document[at:])
+            out.append((i if has_id else None, length, gone, high - low, kept.hexdigest()))
     return pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]).astype({"id": "Int64"})
 
 
@@ -309,6 +329,6 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     common = _common(known, total)
     cut = known.mapInArrow(lambda batches: _cut(batches, buckets, common), "bucket int, size long, n long, body binary")
     spans = cut.groupBy("bucket").applyInPandas(lambda rows: _repeats(rows, parts), "part long, n long, body binary")
-    rows = rows.withColumn("part", F.coalesce(F.pmod("id", F.lit(parts)), F.lit(0)).cast("long"))
-    out = rows.groupBy("part").cogroup(spans.groupBy("part")).applyInPandas(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    packed = rows.mapInArrow(lambda batches: _parted(batches, parts), "part long, size long, n long, body binary")
+    out = packed.groupBy("part").cogroup(spans.groupBy("part")).applyInPandas(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return out.withColumnRenamed("id", id_column)
