@@ -9,9 +9,11 @@ they count only near the parts that complete them:
   its place, within ``REACH`` characters of the same document;
 * a service address needs both an identifier and a secret.
 
-The parts are joined on intervals: positions are cut into bins as wide as the
-reach, and each bin holds only the first and last place of each role. That is
-exact, and rows grow with the number of parts, not with their pairs.
+The distance is that between the end of one part and the start of the next; parts
+that overlap are one piece of text and do not complete each other. The parts are
+joined on intervals: positions are cut into bins as wide as the reach, and each bin
+holds only the first and last place of each role. That is exact, and rows grow with
+the number of parts, not with their pairs.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ KINDS = {
 NEEDED = {"assign": ("=", ":"), "short": ("=", ":"), "account": ("=", ":"), "access": ("AKIA",), "address": ("://",)}
 #: Characters that the value of an assignment has at least, to count alone and to count in company.
 LONG_VALUE, SHORT_VALUE = 12, 6
+#: Matches whose spans are gathered together, so that time does not grow with the square of their number.
+BLOCK = 256
 _SPAN = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 
@@ -60,8 +64,17 @@ def _spans(text: Column, kind: str) -> Column:
         span = F.array(F.struct(start.alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind")))
         return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
+    def moved(done: Column, block: Column) -> Column:
+        spans = F.transform(block["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), s["rank"].alias("rank"), (s["end"] + done["at"]).alias("end"), s["kind"].alias("kind")))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["blocks"], F.array(spans)).alias("blocks"))
+
+    def gathered(pieces: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+        blocks = F.transform(begins, lambda at: F.aggregate(F.slice(pieces, at, F.lit(BLOCK)), F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks")), moved, lambda done: F.flatten(done["blocks"]))
+
     none = F.array().cast(_SPAN)
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    spans = F.transform(F.array(pieces), gathered)[0]  # as a lambda's argument, the pieces are made once
     possible = reduce(Column.__or__, [F.contains(text, F.lit(x)) for x in NEEDED.get(kind, ())] or [F.lit(True)])
     return F.when(possible & text.rlike(pattern), spans).otherwise(none)
 
@@ -71,11 +84,15 @@ def _linked(parts: DataFrame) -> DataFrame:
     role = F.create_map(*[F.lit(x) for kind, (_, role, _) in KINDS.items() for x in (kind, role)])
     weak = F.col("part.kind").isin([kind for kind, (_, _, alone) in KINDS.items() if alone])
     rows = parts.where(F.exists("parts", lambda p: p["kind"].isin([k for k, (_, _, w) in KINDS.items() if w])))
-    rows = rows.select("row", F.explode("parts").alias("part")).withColumn("role", role[F.col("part.kind")]).withColumn("bin", F.floor(F.col("part.start") / REACH))
-    places = rows.groupBy("row", "bin", "role").agg(F.min("part.start").alias("first"), F.max("part.start").alias("last"))
-    around = places.select("row", F.explode(F.array(*[F.col("bin") + k for k in (-1, 0, 1)])).alias("bin"), F.col("role").alias("other"), "first", "last")
-    near = rows.where(weak).join(around, ["row", "bin"])
-    near = near.where((F.col("role") != F.col("other")) & (F.col("first") <= F.col("part.start") + REACH) & (F.col("last") >= F.col("part.start") - REACH))
+    rows = rows.select("row", F.explode("parts").alias("part")).withColumn("role", role[F.col("part.kind")])
+    starts, ends = F.col("part.start"), F.col("part.end")
+    place = lambda side, at, of, step=0: F.struct(F.lit(side).alias("side"), (F.floor(of / REACH) + step).alias("bin"), at.alias("at"))
+    places = rows.select("row", F.col("role").alias("other"), F.explode(F.array(place("after", starts, starts), place("before", ends, ends))).alias("place"))
+    places = places.groupBy("row", "place.side", "place.bin", "other").agg(F.min("place.at").alias("first"), F.max("place.at").alias("last"))
+    # what follows a part starts within reach of its end; what precedes it ends within reach of its start
+    sought = F.array(*[place("after", ends, ends, k) for k in (0, 1)], *[place("before", starts - REACH, starts, k) for k in (-1, 0)])
+    near = rows.where(weak).select("row", "part", "role", F.explode(sought).alias("place")).select("row", "part", "role", "place.*").join(places, ["row", "side", "bin"])
+    near = near.where((F.col("role") != F.col("other")) & (F.col("last") >= F.col("at")) & (F.col("first") <= F.col("at") + REACH))
     company = near.groupBy("row", "part", "role").agg(F.count_if(F.col("other") == "identifier").alias("i"), F.count_if(F.col("other") == "secret").alias("s"))
     complete = F.when(F.col("role") == "identifier", F.col("s") > 0).when(F.col("role") == "secret", F.col("i") > 0).otherwise((F.col("i") > 0) & (F.col("s") > 0))
     return company.where(complete).groupBy("row").agg(F.collect_list("part").alias("linked"))

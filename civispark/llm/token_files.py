@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,8 @@ from civispark.llm.workspace import new_work_dir, stored
 
 #: Split pattern of the vocabularies that are read here.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space that the split pattern would need too deep a stack for.
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 #: Ids read at a time, and ids after which a new file is begun.
 BLOCK, FILE = 1 << 22, 1 << 28
 _ID = np.dtype("<u2")
@@ -39,6 +42,17 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def encode(encoding, body: str, long_space: re.Pattern = LONG_SPACE) -> list[int]:
+    """Token ids of a text; long runs of white space skip the split pattern, with the same result."""
+    ids, at = [], 0
+    for run in long_space.finditer(body):
+        end = run.end() - (run.end() < len(body))  # the last space goes with the word behind it
+        ids += encoding.encode_ordinary(body[at : run.start()])
+        ids += encoding._encode_single_piece(body[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(body[at:])
+
+
 def write_token_files(spark: SparkSession, documents: DataFrame, folder: str, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Write the documents as token files in ``folder``; returns ``(file, first, ids)``.
 
@@ -61,7 +75,7 @@ def write_token_files(spark: SparkSession, documents: DataFrame, folder: str, vo
                     name, ids, first = f"{uuid.uuid4().hex}.tokens", 0, 0
                     out = files.create(folder, name)
                 for body in batch.column(1):
-                    tokens = np.array([*_encoding(ranks).encode_ordinary(body.as_py() or ""), end], _ID)
+                    tokens = np.array([*encode(_encoding(ranks), body.as_py() or ""), end], _ID)
                     out.write(tokens.tobytes())
                     ids += len(tokens)
                 listed = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(0))
@@ -121,4 +135,4 @@ def document_tokens(spark: SparkSession, documents: DataFrame, vocabulary: str |
     index = write_token_files(spark, documents, folder, vocabulary, id_column, text_column)
     ids = index.select("file", "first", F.posexplode("ids").alias("place", id_column))
     ids = ids.select("file", (F.col("first") + F.col("place")).alias("number"), id_column)
-    return ids.join(count_tokens(spark, index, folder, end), ["file", "number"]).select(id_column, "n_tokens")
+    return ids.join(count_tokens(spark, index, folder, end).hint("merge"), ["file", "number"]).select(id_column, "n_tokens")
