@@ -30,9 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold a benchmark item go."""
-    leaked = decontamination.find_leaks(docs, jobs.table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold a benchmark item go, with or without an id; those without text stay.
+
+    A leak is a property of the text, so rows are told apart by a hash of it.
+    """
+    texts = docs.select(F.xxhash64("text").alias("hash"), "text")
+    leaked = decontamination.find_leaks(texts, jobs.table(spark, folder, "benchmark"), id_column="hash").select("hash").distinct()
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["hash"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

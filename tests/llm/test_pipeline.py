@@ -36,6 +36,16 @@ def test_near_duplicates_go(spark):
     assert sorted(r["doc_id"] for r in got.where("doc_id is not null").collect()) == [*range(6), 10, 11, 12, 111]
 
 
+def test_leaks_go_even_without_an_id(spark, scratch):
+    item = "which river runs past the old mill at noon? the quiet green one behind seven tall hills"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark)
+    leaks = [(i, f"before it {item} and after it", "en", "s", 9, *"xxxx") for i in (20, 0, None)]  # 0 is also the id of a clean text
+    got = pipeline.drop_benchmark_leaks(spark, docs.union(spark.createDataFrame(leaks, SCHEMA)), scratch)
+    assert got.columns == docs.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, docs.collect()))
+
+
 def test_domains_replace_columns_of_their_names(spark, scratch):
     spark.createDataFrame([(0, 1, 0), (3, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     got = pipeline.weigh_domains(spark, documents(spark), scratch)
