@@ -7,22 +7,29 @@ written without spaces, each character is a word. Projected-gradient least squar
 then fits a nonnegative rate per document - how often to sample it - such that
 the expected tokens of each domain meet their targets.
 
-A gradient has one number per domain. Rates are recomputed from the gradients so
-far, so a pass is one aggregation over a narrow table and nothing per document
-leaves the executors.
+A gradient has one number per domain. It is scaled by the curvature over the
+documents whose rate can still change, a small matrix summed in the same pass, so
+that a few passes suffice. Rates are recomputed from the steps so far: a pass is one
+aggregation over a narrow table and nothing per document leaves the executors.
 """
 
 from __future__ import annotations
 
+import warnings
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civispark.llm.workspace import stored
 
-#: Labelled documents that the classifier is trained on, and words that it keeps.
+#: Labelled documents that the classifier is trained on, and words that it keeps. The many
+#: words that say little would outvote the few that mark a small domain.
 TRAINING_ROWS, WORDS = 20_000, 10_000
-#: Largest distance of a domain from its target, as a share of all tokens, and passes to reach it.
-TOLERANCE, PASSES = 1e-4, 60
+#: Largest distance of a domain from its target, as a share of all tokens.
+TOLERANCE = 1e-4
+#: Share of the squared distance that a pass must gain for the fit to go on.
+PROGRESS = 0.03
 _PRIOR = 0  # in place of a word's hash
 _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 _WORD, _SPACED_WORD = rf"[{_UNSPACED}]|[^\s\p{{Z}}{_UNSPACED}]+", r"[^\s\p{Z}]+"
@@ -75,29 +82,55 @@ def memberships(documents: DataFrame, model: DataFrame, domains: list[str]) -> D
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     """``members`` with ``rate``: nonnegative, starting from 1, expected tokens per domain at ``targets``.
 
-    ``targets`` are shares of the corpus's tokens. A domain that no document
-    belongs to cannot be reached; the others are still fitted.
+    ``targets`` are shares of the corpus's tokens. Targets that no rates can
+    reach, such as that of a domain without documents, are approached in least
+    squares for as long as passes gain, with a warning that names the distance left.
     """
+    domains = range(len(targets))
+    pairs = [(j, k) for j in domains for k in domains if j <= k]
     steps: list[list[float]] = []
 
     def rated() -> DataFrame:
         if not steps:
             return members.withColumn("rate", F.lit(1.0))
         past = F.array(*[F.array(*map(F.lit, g)) for g in steps])
-        slope = lambda g: sum((g[k] * F.col("membership")[k] for k in range(len(targets))), F.lit(0.0))
+        slope = lambda g: sum((g[k] * F.col("membership")[k] for k in domains), F.lit(0.0))
         return members.withColumn("rate", F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - slope(g))))
 
-    total, mass = 0.0, [0.0] * len(targets)
-    for _ in range(PASSES):
-        tokens = [F.coalesce(F.sum(F.col("rate") * F.col("n_tokens") * F.col("membership")[k]), F.lit(0.0)) for k in range(len(targets))]
-        now = list(rated().agg(*tokens).first())
-        if not steps:
-            total, mass = sum(now), now
-        off = [n - t * total for n, t in zip(now, targets, strict=True)]
-        if max(map(abs, off)) <= TOLERANCE * total:
+    def measured() -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how they move together when the rates above zero change."""
+        belongs = [F.col("membership")[k] for k in domains]
+        tokens = [F.sum(F.col("rate") * F.col("n_tokens") * m) for m in belongs]
+        moving = [F.sum(F.when(F.col("rate") > 0, F.col("n_tokens") * belongs[j] * belongs[k])) for j, k in pairs]
+        found = [x or 0.0 for x in rated().agg(*tokens, *moving).first()]
+        curvature = np.zeros((len(targets), len(targets)))
+        for (j, k), x in zip(pairs, found[len(targets) :], strict=True):
+            curvature[j, k] = curvature[k, j] = x
+        return np.array(found[: len(targets)]), curvature
+
+    now, curvature = measured()
+    total, mass = now.sum(), now
+    reached = mass > 1e-9 * total
+    scale = np.divide(1.0, np.sqrt(mass), out=np.zeros_like(mass), where=reached)
+    plain, best = None, np.inf
+    while True:
+        off = now - np.array(targets) * total
+        distance = float((off[reached] ** 2 / mass[reached]).sum())
+        if np.abs(off[reached]).max(initial=0.0) <= TOLERANCE * total:
+            break
+        if plain is not None and distance > best * (1 - PROGRESS):
+            # the long step did not pay; residuals weighted by the domains' sizes have a Hessian below 1, so this one is safe
+            steps[-1], plain = plain, None
+        elif plain is None and distance > best * (1 - PROGRESS):
             break
-        # residuals weighted by the domains' sizes have a Hessian below 1, so a full step is safe
-        steps.append([o / m if m > 1e-9 * total else 0.0 for o, m in zip(off, mass, strict=True)])
+        else:
+            best = distance
+            plain = np.divide(off, mass, out=np.zeros_like(off), where=reached).tolist()
+            steps.append(np.linalg.lstsq(curvature * scale[:, None], off * scale, rcond=1e-12)[0].tolist())
+        now, curvature = measured()
+    left = np.abs(off).max(initial=0.0)
+    if left > TOLERANCE * total:
+        warnings.warn(f"sampling rates leave a domain {left / total:.4f} of all tokens from its target", stacklevel=2)
     return rated()
 
 
