@@ -7,7 +7,7 @@ task without shipping every window. Grams that are common in all texts come last
 in that order. A window of nothing but common grams is a piece of its own, dealt
 by the hash of all its bytes, so no gram brings more to a task than it can hold.
 
-There, equal pieces are collapsed first. The windows that different pieces still
+There, share by share, equal pieces are collapsed first. The windows that different pieces still
 share go into an enhanced suffix array. A scan with a stack walks its tree of
 common-prefix intervals; an interval whose occurrences differ in the byte to
 their left is a maximal repeat, and covers all its occurrences but those in the
@@ -17,7 +17,8 @@ document with the smallest id.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,12 @@ from civispark.llm import text
 
 WINDOW, GRAM = 50, 8
 _WIDE = 2 * WINDOW  # no piece is longer
-#: Bytes of text whose pieces meet in one task, and whose spans are applied in one.
+#: Bytes of text whose pieces are compared at once, and whose spans are applied at once.
 BUCKET, PART = 1 << 20, 16 << 20
+#: Buckets up to which a bucket is one share of that size; larger texts have buckets of up to so many shares.
+BUCKETS, SHARES = 1 << 10, 32
+#: Bytes of text whose pieces are packed together.
+_GATHER = 32 << 20
 _STRETCH = 8 << 20
 #: Occurrences that make a gram common; it is in at most 3 MB of pieces below that.
 COMMON = 1 << 15
@@ -147,8 +152,13 @@ def _pack(*arrays: np.ndarray) -> bytes:
     return _ZSTD.compress(b"".join(a.tobytes() for a in arrays), asbytes=True)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pieces by bucket; of equal ones, those outside the smallest document are spans already."""
+def _cut(batches: Iterator[pa.RecordBatch], buckets: int, shares: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pieces by bucket; of equal ones, those outside the smallest document are spans already.
+
+    A bucket's pieces are packed for many documents at once, in the order of its
+    ``shares``, so that the number of packs grows with the text and no faster.
+    """
+    held, length = [], 0
     for whole in batches:
         for batch in _bounded(whole):
             data, offsets = text.utf8(batch.column(1))
@@ -162,20 +172,36 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int, common: np.ndarray) ->
             groups = np.flatnonzero(np.diff(same[order], prepend=~same[order][:1]))
             least[order] = np.repeat(doc[order][groups], np.diff(np.append(groups, len(doc))))
             seen = doc > least
-            out = []
             if seen.any():
                 spans = _joined(start[seen] - offsets[row[seen]], stop[seen] - offsets[row[seen]], doc[seen])
-                out.append((int(ids[0]) % buckets, _SPANS, len(spans[0]), _pack(*spans)))
+                yield _packs([(int(ids[0]) % buckets, _SPANS, [len(spans[0])], _pack(*spans))])
             keep = np.flatnonzero(~seen)
-            bucket = (gram[keep] % np.uint64(buckets)).astype(np.int64)
-            keep = keep[np.argsort(bucket, kind="stable")]
-            at = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-            for b in np.flatnonzero(np.diff(at)):
-                k = keep[at[b] : at[b + 1]]
-                place = np.repeat(start[k] - (np.cumsum(size[k]) - size[k]), size[k]) + np.arange(size[k].sum())
-                out.append((int(b), int(size[k].sum()), len(k), _pack(np.diff(doc[k], prepend=0), (start - offsets[row])[k], size[k].astype(np.uint8), data[place])))
-            columns = list(zip(*out, strict=True)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["bucket", "size", "n", "body"])
+            share = (gram[keep] % np.uint64(buckets * shares)).astype(np.int64)
+            held.append((share, doc[keep], (start - offsets[row])[keep], size[keep], start[keep] + length, data))
+            length += len(data)
+            if length >= _GATHER:
+                yield _packs(_by_bucket(held, shares))
+                held, length = [], 0
+    if held:
+        yield _packs(_by_bucket(held, shares))
+
+
+def _by_bucket(held: list[tuple[np.ndarray, ...]], shares: int) -> Iterator[tuple[int, int, np.ndarray, bytes]]:
+    """One pack for each bucket that has pieces."""
+    share, doc, start, size, place, data = map(np.concatenate, zip(*held, strict=True))
+    order = np.argsort(share, kind="stable")
+    bucket = share[order] // shares
+    for k in np.split(order, np.flatnonzero(np.diff(bucket)) + 1) if len(order) else []:
+        total = int(size[k].sum())
+        at = np.repeat(place[k] - (np.cumsum(size[k]) - size[k]), size[k]) + np.arange(total)
+        counts = np.bincount(share[k] % shares, minlength=shares)
+        yield int(share[k[0]]) // shares, total, counts, _pack(np.diff(doc[k], prepend=0), start[k], size[k].astype(np.uint8), data[at])
+
+
+def _packs(rows: Iterable[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * 4
+    types = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["bucket", "size", "n", "body"])
 
 
 def _bounded(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -219,53 +245,23 @@ def interval_cover(suffixes: np.ndarray, left: np.ndarray, rest: np.ndarray, doc
 
 def _repeats(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """Spans of one bucket, by the part of the documents that they belong to."""
-    spans, docs, starts, sizes, texts = [], [], [], [], []
-    for size, n, body in zip(rows["size"], rows["n"], rows["body"], strict=True):
+    spans, shares = [], defaultdict(list)
+    for size, counts, body in zip(rows["size"], rows["n"], rows["body"], strict=True):
+        n = int(counts.sum())
         raw = np.frombuffer(_ZSTD.decompress(body, 24 * n if size == _SPANS else 17 * n + size, asbytes=True), np.uint8)
         first, second = raw[: 8 * n].view(np.int64), raw[8 * n : 16 * n].view(np.int64)
         if size == _SPANS:
             spans.append((first, second, raw[16 * n :].view(np.int64)))
-        else:
-            docs.append(np.cumsum(first))
-            starts.append(second)
-            sizes.append(raw[16 * n : 17 * n].astype(np.int64))
-            texts.append(raw[17 * n :])
-    if docs:
-        doc, start, size, data = map(np.concatenate, (docs, starts, sizes, texts))
-        end = np.cumsum(size)
-        begin = end - size
-        sums = _sums(data)
-        same = _hashes(sums, begin, end)
-        order = np.lexsort((doc, same))
-        group = np.cumsum(np.diff(same[order], prepend=~same[order][:1]) != 0) - 1
-        first = order[np.flatnonzero(np.diff(group, prepend=-1))]  # one of each group of equal pieces, in its smallest document
-        number = np.zeros(len(doc), np.int64)
-        number[order] = group
-        copy = doc > doc[first[number]]
-        spans.append((doc[copy], start[copy], (start + size)[copy]))
-
-        windows = size[first] - WINDOW + 1
-        piece = np.repeat(np.arange(len(first)), windows)
-        place = np.repeat(begin[first] - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
-        hashed = _hashes(sums, place, place + WINDOW)
-        del sums
-        by = np.argsort(hashed)
-        twice = hashed[by][1:] == hashed[by][:-1]
-        shared = np.unique(by[np.concatenate([[False], twice]) | np.concatenate([twice, [False]])])
-        piece, place = piece[shared], place[shared]
-        if len(place):
-            rest = end[first[piece]] - place
-            padded = np.concatenate([data, np.zeros(_WIDE, np.uint8)])
-            suffixes = np.lib.stride_tricks.sliding_window_view(padded, _WIDE)[place]
-            suffixes[np.arange(_WIDE) >= rest[:, None]] = 0
-            left = np.where(place > begin[first[piece]], data[place - 1].astype(np.int64), -1)
-            cover = interval_cover(suffixes, left, rest, doc[first[piece]])
-            hit = cover > 0
-            found = pd.DataFrame({"group": piece[hit], "from": (place - begin[first[piece]])[hit], "cover": cover[hit]})
-            own = np.flatnonzero(~copy & np.isin(number, found["group"]))
-            found = found.merge(pd.DataFrame({"group": number[own], "doc": doc[own], "start": start[own]}), on="group")
-            begins = (found["start"] + found["from"]).to_numpy()
-            spans.append((found["doc"].to_numpy(), begins, begins + found["cover"].to_numpy()))
+            continue
+        doc, sizes, data = np.cumsum(first), raw[16 * n : 17 * n].astype(np.int64), raw[17 * n :]
+        piece = np.concatenate([[0], np.cumsum(counts)])
+        place = np.concatenate([[0], np.cumsum(sizes)])[piece]
+        for share in np.flatnonzero(counts).tolist():
+            a, b = piece[share : share + 2]
+            shares[share].append((doc[a:b], second[a:b], sizes[a:b], data[place[share] : place[share + 1]]))
+    while shares:
+        _, found = shares.popitem()
+        spans += _share_repeats(*map(np.concatenate, zip(*found, strict=True)))
     doc, start, stop = (np.concatenate(x) for x in zip(*spans, strict=True))
     doc, start, stop = _joined(start, stop, doc)
     part = doc % parts
@@ -275,6 +271,45 @@ def _repeats(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     return pd.DataFrame(body, columns=["part", "n", "body"])
 
 
+def _share_repeats(doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Documents, starts and ends of what repeats among pieces, whose bytes follow each other in ``data``."""
+    end = np.cumsum(size)
+    begin = end - size
+    sums = _sums(data)
+    same = _hashes(sums, begin, end)
+    order = np.lexsort((doc, same))
+    group = np.cumsum(np.diff(same[order], prepend=~same[order][:1]) != 0) - 1
+    first = order[np.flatnonzero(np.diff(group, prepend=-1))]  # one of each group of equal pieces, in its smallest document
+    number = np.zeros(len(doc), np.int64)
+    number[order] = group
+    copy = doc > doc[first[number]]
+    spans = [(doc[copy], start[copy], (start + size)[copy])]
+
+    windows = size[first] - WINDOW + 1
+    piece = np.repeat(np.arange(len(first)), windows)
+    place = np.repeat(begin[first] - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
+    hashed = _hashes(sums, place, place + WINDOW)
+    del sums
+    by = np.argsort(hashed)
+    twice = hashed[by][1:] == hashed[by][:-1]
+    shared = np.unique(by[np.concatenate([[False], twice]) | np.concatenate([twice, [False]])])
+    piece, place = piece[shared], place[shared]
+    if len(place):
+        rest = end[first[piece]] - place
+        padded = np.concatenate([data, np.zeros(_WIDE, np.uint8)])
+        suffixes = np.lib.stride_tricks.sliding_window_view(padded, _WIDE)[place]
+        suffixes[np.arange(_WIDE) >= rest[:, None]] = 0
+        left = np.where(place > begin[first[piece]], data[place - 1].astype(np.int64), -1)
+        cover = interval_cover(suffixes, left, rest, doc[first[piece]])
+        hit = cover > 0
+        found = pd.DataFrame({"group": piece[hit], "from": (place - begin[first[piece]])[hit], "cover": cover[hit]})
+        own = np.flatnonzero(~copy & np.isin(number, found["group"]))
+        found = found.merge(pd.DataFrame({"group": number[own], "doc": doc[own], "start": start[own]}), on="group")
+        begins = (found["start"] + found["from"]).to_numpy()
+        spans.append((found["doc"].to_numpy(), begins, begins + found["cover"].to_numpy()))
+    return spans
+
+
 def _parted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Whole documents, compressed together by part; ``known`` in a body tells which have an id."""
     for whole in batches:
@@ -324,10 +359,11 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets, parts = 1 + total // BUCKET, 1 + total // PART
+    shares = min(SHARES, 1 + total // (BUCKET * BUCKETS))
+    buckets, parts = 1 + total // (BUCKET * shares), 1 + total // PART
     known = rows.where("id is not null and text is not null")
     common = _common(known, total)
-    cut = known.mapInArrow(lambda batches: _cut(batches, buckets, common), "bucket int, size long, n long, body binary")
+    cut = known.mapInArrow(lambda batches: _cut(batches, buckets, shares, common), "bucket int, size long, n array<long>, body binary")
     spans = cut.groupBy("bucket").applyInPandas(lambda rows: _repeats(rows, parts), "part long, n long, body binary")
     packed = rows.mapInArrow(lambda batches: _parted(batches, parts), "part long, size long, n long, body binary")
     out = packed.groupBy("part").cogroup(spans.groupBy("part")).applyInPandas(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
