@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civispark.operators import releases
 from civispark.plans import pipeline
 from civispark.sources import delivered as dl
-from civispark.sources import exports
+from civispark.sources import exports, release_store
 from civispark.sources.manifests import latest_per_release, parse_manifests, read_manifest_json
 
 ROWS = [["001001", "Via \"Uno\", Alta", " 7", ""], ["X1", "Due", "", "extra"]]
@@ -121,3 +121,22 @@ def test_jobs_read_a_release_partitioned_store(spark, scratch, sf0001):
     a = sorted(map(tuple, jobs.municipality_report(spark, root).collect()))
     b = sorted(map(tuple, jobs.municipality_report(spark, sf0001).collect()))
     assert a == b and dict(jobs.municipality_report(spark, root).dtypes)["release"] == "string"
+
+
+def test_store_is_written_without_sorting(spark, scratch):
+    """Tasks hold a file open for each release instead of sorting their rows by release."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def noted(batches):
+        from pyspark import TaskContext
+
+        for batch in batches:
+            yield batch.assign(files=int(TaskContext.get().getLocalProperty(setting) or 0))
+
+    before = spark.conf.get(setting)
+    rows = spark.range(12).selectExpr("id", "concat('2025010', id % 3) as release").mapInPandas(noted, "id long, release string, files int")
+    release_store.write_release(rows, f"{scratch}/store")
+    found = release_store.read_release(spark, f"{scratch}/store").collect()
+    assert sorted((r["id"], r["release"]) for r in found) == [(i, f"2025010{i % 3}") for i in range(12)]
+    assert min(r["files"] for r in found) >= 3
+    assert spark.conf.get(setting) == before
