@@ -134,6 +134,7 @@ def municipality_changes(report: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+TASK_ROWS = 500_000  # house-number rows that a task groups at once
 _WORD = 63  # releases per bit set, a non-negative long
 
 
@@ -183,6 +184,11 @@ def _tidy(c: str) -> Column:
     return F.translate(bare, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    """Shuffle partitions that hold about ``TASK_ROWS`` rows each, at least as many as are set."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows.count() // TASK_ROWS)
+
+
 def reissued_house_numbers(addresses: DataFrame) -> DataFrame:
     """Addresses of two consecutive releases whose ids were all replaced.
 
@@ -190,11 +196,17 @@ def reissued_house_numbers(addresses: DataFrame) -> DataFrame:
     and white space; ``SNC``, ``0`` and the like name no single address. Only the
     addresses found to have no id in common have their ids listed, so an address
     with a huge number of rows is never gathered unless it is part of the result.
+
+    Nearly every row is a house number of its own within a file, so grouping files
+    before the shuffle would hold them whole in memory. Rows are dealt out first, to
+    as many tasks as their number asks for, and a task's memory stays the same
+    however large the files and the register are.
     """
     key = [STREET_ID, "civico", "esponente"]
     named = addresses.where(F.col(STREET_ID).isNotNull() & F.col("CIVICO").rlike("[1-9]"))
     ids = named.select(RELEASE, ADDRESS_ID, STREET_ID, _tidy("CIVICO").alias("civico"), _tidy("ESPONENTE").alias("esponente"))
-    tagged = tag_with_pairs(ids, consecutive_releases(addresses))
+    dealt = ids.repartition(_tasks_for(addresses), *key, ADDRESS_ID)
+    tagged = tag_with_pairs(dealt, consecutive_releases(addresses))
     sides = tagged.groupBy("_pair", *key, ADDRESS_ID).agg(F.bool_or(~F.col("_new")).alias("_in_old"), F.bool_or("_new").alias("_in_new"))
     stayed = F.bool_or("_in_old") & F.bool_or("_in_new") & ~F.bool_or(F.col("_in_old") & F.col("_in_new"))
     replaced = sides.groupBy("_pair", *key).agg(stayed.alias("_replaced")).where("_replaced").drop("_replaced")

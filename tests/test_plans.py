@@ -3,9 +3,11 @@ the joins, and a broadcast registry."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from civispark.operators import changes
 from civispark.plans import jobs
 
 
@@ -60,3 +62,12 @@ def test_address_changes_shuffle_rows_once(spark, sf0001):
 def test_duplicate_rows_aggregate_once(spark, sf0001):
     tree = formatted(jobs.duplicate_address_rows(spark, sf0001)).split("\n\n")[0]
     assert tree.count("Exchange") == 1
+
+
+def test_reissued_numbers_are_dealt_out_by_their_count_before_grouping(spark, monkeypatch):
+    monkeypatch.setattr(changes, "TASK_ROWS", 2)
+    rows = [("20260101", i, 7, str(i), None) for i in range(1, 21)] + [("20260201", i + (i == 5) * 100, 7, str(i), None) for i in range(1, 21)]
+    addresses = spark.createDataFrame(rows, "release string, PROGR_CIVICO long, PROGR_NAZIONALE long, CIVICO string, ESPONENTE string")
+    found = changes.reissued_house_numbers(addresses)
+    assert [tuple(r) for r in found.collect()] == [("20260201", 7, "5", "", [5], [105])]
+    assert re.search(r"hashpartitioning\([^)]*PROGR_CIVICO[^)]*, 20\), REPARTITION_BY_NUM", formatted(found))
