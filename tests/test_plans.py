@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from civispark.operators import changes
+from civispark.operators import changes, nearest
 from civispark.plans import jobs
 
 
@@ -71,3 +71,11 @@ def test_reissued_numbers_are_dealt_out_by_their_count_before_grouping(spark, mo
     found = changes.reissued_house_numbers(addresses)
     assert [tuple(r) for r in found.collect()] == [("20260201", 7, "5", "", [5], [105])]
     assert re.search(r"hashpartitioning\([^)]*PROGR_CIVICO[^)]*, 20\), REPARTITION_BY_NUM", formatted(found))
+
+
+def test_nearest_search_drops_pairs_of_cells_before_moving_them(spark):
+    spots = spark.createDataFrame([(9.0 + i / 7, 45.0 + i / 9) for i in range(20)], "longitude double, latitude double")
+    tree = formatted(nearest._candidate_cells(nearest._boxes(spots), nearest._boxes(spots))).split("\n\n")[0]
+    names = re.findall(r"(\w+) \(\d+\)", tree)
+    found = names[names.index("Exchange") + 1 :]
+    assert next(n for n in found if n not in ("Project", "Filter")) == "Window"
